@@ -76,3 +76,19 @@ def argmax_per_group(df: DataFrame, group: Sequence[str], value: str, tie: str,
     out = df.groupBy(*group).agg(best)
     cols = [F.col(f"__best.{c}").alias(c) if c != tie else F.col("__best.__tie").alias(tie) for c in keep]
     return out.select(*group, *cols)
+
+
+def dense_position(df: DataFrame, group: Sequence[str], order: str, name: str = "rank") -> DataFrame:
+    """1-based position of each row within its group under ``order`` (unique within a group).
+
+    Built on :func:`global_position` over (group, order), minus the group's first position, so
+    a group holding a large share of all rows is still spread over many tasks. NULL group keys
+    form their own group.
+    """
+    ordering = [F.col(g).asc_nulls_first() for g in group] + [F.col(order).asc()]
+    positioned = global_position(df, ordering, "__gp")
+    first = positioned.groupBy(*group).agg(F.min("__gp").alias("__first"))
+    first = first.select(*[F.col(g).alias("__k_" + g) for g in group], "__first")
+    cond = [F.col(g).eqNullSafe(F.col("__k_" + g)) for g in group]
+    joined = positioned.join(first, cond)
+    return joined.withColumn(name, F.col("__gp") - F.col("__first") + 1).drop("__gp", "__first", *["__k_" + g for g in group])
