@@ -203,3 +203,51 @@ def run_format_money_labels(spark: SparkSession, root: str) -> DataFrame:
     """Polish money label of every parseable order amount."""
     amounts = _exports(spark, root).select("row_id", standardize_amount(F.col("amount")).alias("amount"))
     return amounts.filter(F.col("amount").isNotNull()).select("row_id", format_money(F.col("amount")).alias("label"))
+
+
+# Reference SQL (DuckDB dialect) stating what the queries return. ``_WS`` is Unicode whitespace.
+
+_WS = r"[\s\x{0B}\x{85}\p{Z}]"
+
+
+def _trim_sql(col: str) -> str:
+    return f"nullif(regexp_replace({col}, '^{_WS}+|{_WS}+$', '', 'g'), '')"
+
+
+TRIM_EXPORT_CELLS_SQL = f"""
+SELECT row_id, {_trim_sql('file_name')} AS file_name, {_trim_sql('full_name')} AS full_name, {_trim_sql('email')} AS email,
+       {_trim_sql('phone')} AS phone, {_trim_sql('city')} AS city, {_trim_sql('tax_id')} AS tax_id,
+       {_trim_sql('order_date')} AS order_date, {_trim_sql('amount')} AS amount
+FROM order_exports
+"""
+
+FLAG_JUNK_ORDERS_SQL = f"""
+WITH t AS (SELECT row_id, {_trim_sql('full_name')} AS n, lower({_trim_sql('email')}) AS e FROM order_exports),
+f AS (SELECT row_id, n IS NULL AS missing,
+             NOT coalesce(regexp_full_match(e, '[^@\\s\\x{{0B}}\\x{{85}}\\p{{Z}}]+@[^@\\s\\x{{0B}}\\x{{85}}\\p{{Z}}]+\\.[A-Za-z]{{2,}}'), false) AS bad
+      FROM t)
+SELECT row_id, missing OR bad AS is_junk,
+       CASE WHEN missing THEN 'missing_name' WHEN bad THEN 'bad_email' END AS reason
+FROM f
+"""
+
+NORMALIZE_PHONES_SQL = """
+WITH d AS (SELECT row_id, regexp_replace(coalesce(phone, ''), '[^0-9]', '', 'g') AS digits FROM order_exports),
+n AS (SELECT row_id, CASE WHEN starts_with(digits, '48') THEN substr(digits, 3) ELSE digits END AS national FROM d)
+SELECT row_id, CASE WHEN length(national) = 9 THEN '+48' || national END AS phone FROM n
+"""
+
+NORMALIZE_TAX_IDS_SQL = """
+WITH d AS (SELECT row_id, regexp_replace(coalesce(tax_id, ''), '[^0-9]', '', 'g') AS digits FROM order_exports)
+SELECT row_id, CASE WHEN length(digits) = 10 THEN digits END AS tax_id FROM d
+"""
+
+STANDARDIZE_AMOUNTS_SQL = f"""
+WITH a AS (SELECT row_id, replace(replace(regexp_replace(lower({_trim_sql('amount')}), 'zł|pln', '', 'g'), chr(160), ' '), ' ', '') AS s
+           FROM order_exports),
+b AS (SELECT row_id, replace(CASE WHEN contains(s, ',') AND contains(s, '.') THEN replace(s, '.', '') ELSE s END, ',', '.') AS s FROM a)
+SELECT row_id,
+       CASE WHEN regexp_full_match(s, '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)')
+            THEN round(TRY_CAST(s AS DECIMAL(38,10)), 2)::DECIMAL(18,2) END AS amount
+FROM b
+"""
