@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.context import ensure_checkpoint_dir
+
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in its lower 33 bits
 
 
@@ -34,14 +36,15 @@ def global_position(df: DataFrame, order: Sequence[Column], name: str = "positio
     """Add the 1-based rank of each row under ``order``, which must be a total order.
 
     A plain ``row_number() over (order by ...)`` moves every row into one task. Instead the
-    rows are range-partitioned and sorted within partitions; each row's index inside its
-    partition comes from ``monotonically_increasing_id`` and the partition offsets from a
-    per-partition count (one row per partition, broadcast). The range exchange is shared by
-    both branches of the plan.
+    rows are range-partitioned and sorted within partitions, then checkpointed so that every
+    later use sees the same partition boundaries. Each row's index inside its partition comes
+    from ``monotonically_increasing_id``; partition offsets come from a per-partition count
+    (one row per partition, broadcast).
     """
+    ensure_checkpoint_dir(df.sparkSession)
     ranged = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
     ranged = ranged.sortWithinPartitions(*order).withColumn("__mid", F.monotonically_increasing_id())
-    ranged = ranged.withColumn("__part", F.shiftright(F.col("__mid"), _LOCAL_BITS))
+    ranged = ranged.withColumn("__part", F.shiftright(F.col("__mid"), _LOCAL_BITS)).checkpoint()
     sizes = ranged.groupBy("__part").agg(F.count(F.lit(1)).alias("__n"))
     offsets = sizes.select(
         "__part",
