@@ -43,6 +43,12 @@ def sf_query() -> str:
     return os.path.join(data_root(), "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_dir() -> str:
+    """Small copy of the tables with NULLs, repeated rows and repeated keys."""
+    return os.path.join(data_root(), "odd")
+
+
 @pytest.fixture()
 def scratch_dir() -> str:
     return tempfile.mkdtemp(prefix="tessera-run-")
