@@ -70,6 +70,15 @@ def header_fields(text: Column, t: InvoiceTemplate = TEMPLATE) -> dict[str, Colu
     }
 
 
+def _with_each(items: Column, value: Column) -> Column:
+    """Pair every element of ``items`` with the same per-row ``value``: ``struct(w, v)``.
+
+    Lambdas below read row-level values only through this pairing, so a value such as the band
+    edge is computed once per row rather than once per word.
+    """
+    return F.zip_with(items, F.array_repeat(value, F.size(items)), lambda w, v: F.struct(w.alias("w"), v.alias("v")))
+
+
 def party_names(words: Column, width: Column, height: Column, t: InvoiceTemplate = TEMPLATE) -> dict[str, Column]:
     """Seller and buyer: the first line of each half of the band under the seller anchor.
 
@@ -84,19 +93,23 @@ def party_names(words: Column, width: Column, height: Column, t: InvoiceTemplate
     stop = F.array_min(
         F.transform(F.filter(words, lambda w: w["text"].startswith(t.table_anchor)), lambda w: F.struct(w["word_no"].alias("n"), w["top"].alias("v")))
     )["v"]
-    start = anchor + F.lit(t.band_gap)
-    end = F.coalesce(stop, height)
-    in_band = F.filter(words, lambda w: (w["top"] >= start) & (w["bottom"] <= end))
-    half = width / 2
+    bounds = F.struct(
+        (anchor + F.lit(t.band_gap)).alias("start"), F.coalesce(stop, height).alias("end"), (width / 2).alias("half")
+    )
+    in_band = F.filter(
+        _with_each(words, bounds), lambda e: (e["w"]["top"] >= e["v"]["start"]) & (e["w"]["bottom"] <= e["v"]["end"])
+    )
 
     def first_line(side: Column) -> Column:
         top = F.array_min(F.transform(side, lambda w: w["top"]))
-        line = F.filter(side, lambda w: w["top"] - top <= F.lit(t.line_tolerance))
+        line = F.transform(
+            F.filter(_with_each(side, top), lambda e: e["w"]["top"] - e["v"] <= F.lit(t.line_tolerance)), lambda e: e["w"]
+        )
         ordered = F.array_sort(F.transform(line, lambda w: F.struct(w["x0"].alias("x0"), w["word_no"].alias("n"), w["text"].alias("text"))))
         return _nonempty(F.array_join(F.transform(ordered, lambda w: w["text"]), " "))
 
-    left = F.filter(in_band, lambda w: w["x1"] <= half)
-    right = F.filter(in_band, lambda w: w["x0"] >= half)
+    left = F.transform(F.filter(in_band, lambda e: e["w"]["x1"] <= e["v"]["half"]), lambda e: e["w"])
+    right = F.transform(F.filter(in_band, lambda e: e["w"]["x0"] >= e["v"]["half"]), lambda e: e["w"])
     has_anchor = anchor.isNotNull()
     return {"seller": F.when(has_anchor, first_line(left)), "buyer": F.when(has_anchor, first_line(right))}
 
