@@ -41,9 +41,10 @@ _SPELLED_FORMAT = r"(?U)^(\d{1,2})\s+(\S+)\s+(\d{4})"
 
 
 def safe_date(year: Column, month: Column, day: Column) -> Column:
-    """The date, or NULL when the parts do not name a real calendar day."""
-    text = F.format_string("%04d-%02d-%02d", year.cast("int"), month.cast("int"), day.cast("int"))
-    return F.try_to_date(text, "yyyy-MM-dd")
+    """The date, or NULL when the parts do not name a real calendar day (years 1 to 9999)."""
+    y = year.cast("int")
+    text = F.format_string("%04d-%02d-%02d", y, month.cast("int"), day.cast("int"))
+    return F.when(y.between(1, 9999), F.try_to_date(text, "yyyy-MM-dd"))
 
 
 def _part(c: Column, pattern: str, idx: int) -> Column:

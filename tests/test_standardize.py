@@ -35,7 +35,7 @@ def test_dates_in_every_notation(spark):
     want = [
         dt.date(2024, 3, 7), dt.date(2023, 3, 7), dt.date(2023, 3, 7), dt.date(2023, 3, 7), dt.date(2023, 3, 7),
         dt.date(2068, 1, 5), dt.date(1969, 1, 5), dt.date(2023, 3, 7), dt.date(2024, 10, 12), dt.date(2024, 10, 12),
-        None, None, None, None, dt.date(2024, 3, 7), dt.date(2024, 7, 1), None, dt.date(2023, 3, 7),
+        None, None, None, None, dt.date(2024, 3, 7), dt.date(2024, 7, 1), None, dt.date(2023, 3, 7), None, None, None,
     ]
     assert got == want
 
