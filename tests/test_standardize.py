@@ -29,7 +29,7 @@ def test_dates_in_every_notation(spark):
     values = [
         "2024-03-07", "7.3.2023", "07.03.2023", "7/3/2023", "2023/3/7", "5/1/68", "5/1/69",
         "7 MARCA 2023 r.", "12 października 2024", "12 pazdziernika 2024", "31.02.2024", "wczoraj", None, "  ",
-        "2024-3-7", "1 lipca 2024 roku", "32 maja 2024", " 7.3.2023\t",
+        "2024-3-7", "1 lipca 2024 roku", "32 maja 2024", " 7.3.2023\t", "0000-01-01", "3 maja 0000", "29.02.2023",
     ]
     got = _apply(spark, standardize_date, values)
     want = [
