@@ -1,7 +1,7 @@
 """Connected components of an undirected graph given as an edge table, by min-label propagation.
 
 Each node starts with its own id as label; every round, each node takes the smallest label
-among itself and its neighbours. Rounds are two aggregations with map-side combine, so a node
+among itself and its neighbours, then the label of that label (pointer jumping). Rounds are two aggregations with map-side combine, so a node
 with a huge degree (a shared e-mail, a hot key) never gathers its edges into one task. Lineage
 is cut with ``checkpoint`` into the session's checkpoint folder every few rounds, so a lost
 executor recomputes at most a few rounds and the plan stays small.
@@ -19,7 +19,7 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", c
     """``(node, component)`` for every node named in ``edges``; component = smallest node id.
 
     Node ids must be orderable and non-NULL (``long`` is best). The loop runs until no label
-    changes; it needs at most the component diameter rounds.
+    changes; pointer jumping keeps the rounds near the logarithm of the component diameter.
     """
     ensure_checkpoint_dir(edges.sparkSession)
     both = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).unionByName(
@@ -30,9 +30,15 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", c
     labels = nodes.select("node", F.col("node").alias("label")).checkpoint()
     for round_no in range(1, max_rounds + 1):
         offered = both.join(labels.withColumnRenamed("node", "b"), "b").groupBy("a").agg(F.min("label").alias("offer"))
-        updated = labels.join(offered.withColumnRenamed("a", "node"), "node", "left").select(
+        lowered = labels.join(offered.withColumnRenamed("a", "node"), "node", "left").select(
             "node", F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"), F.col("label").alias("old")
         )
+        # Pointer jumping: a node also takes its label's own label, so labels travel along
+        # chains of already-merged nodes at once and the rounds grow with log(diameter).
+        parents = lowered.select(F.col("node").alias("label"), F.col("label").alias("parent_label"))
+        updated = lowered.join(parents, "label", "left").select(
+            "node", F.least(F.col("label"), F.coalesce(F.col("parent_label"), F.col("label"))).alias("label"), "old"
+        )
         updated = updated.checkpoint() if round_no % checkpoint_every == 0 else updated.persist()
         changed = updated.filter(F.col("label") != F.col("old")).limit(1).count()
         labels = updated.select("node", "label")
