@@ -253,6 +253,21 @@ def buyer_summary(register: DataFrame) -> DataFrame:
     )
 
 
+def duplicate_invoice_numbers(register: DataFrame) -> DataFrame:
+    """Register rows whose invoice number occurs in more than one file, with that file count.
+
+    Booking one invoice twice shows up as one number in two files. Files per number are
+    counted with a partial aggregate and joined back to the register, rather than a window
+    over the number, so a number shared by very many files never gathers in one task.
+    Rows without a number are not compared.
+    """
+    numbered = register.filter(F.col("invoice_no").isNotNull())
+    shared = numbered.groupBy("invoice_no").agg(F.count(F.lit(1)).alias("files")).filter(F.col("files") > 1)
+    return numbered.join(shared, "invoice_no", "inner").select(
+        "invoice_no", "file", "issue_date", "seller_tax_id", "buyer_tax_id", "gross", "files"
+    )
+
+
 @dataclass(frozen=True)
 class InvoiceReport:
     invoices: DataFrame
@@ -301,3 +316,8 @@ def run_invoice_line_check(spark: SparkSession, root: str) -> DataFrame:
 
 def run_invoice_buyer_summary(spark: SparkSession, root: str) -> DataFrame:
     return buyer_summary(invoice_register(_docs(spark, root)))
+
+
+def run_duplicate_invoice_numbers(spark: SparkSession, root: str) -> DataFrame:
+    """Invoice numbers found in more than one file, one row per file."""
+    return duplicate_invoice_numbers(invoice_register(_docs(spark, root)))

@@ -104,6 +104,51 @@ def review_items(bookings: DataFrame, payments: DataFrame, rules: StatusRules =
     return unpaid.unionByName(orphans)
 
 
+def payment_amount_check(bookings: DataFrame, payments: DataFrame, rules: StatusRules = RULES) -> DataFrame:
+    """Per (e-mail, month): confirmed booking prices against succeeded payment amounts.
+
+    The paid/unpaid lists only say whether a payment exists under a key; this says whether it
+    covers the bookings. Both sides are summed per key before the full outer join (partial
+    aggregation runs map-side, so a hot key is one row before the shuffle), and each key gets
+    one verdict: ``paid`` (totals equal), ``part_paid``, ``over_paid``, ``unpaid`` (no payment)
+    or ``no_booking`` (payments only). ``mixed_currency`` flags keys paid in several currencies,
+    whose amount total is then not one currency.
+    """
+    booked = (
+        booking_keys(bookings, rules)
+        .groupBy("_ek", "_mk")
+        .agg(F.count(F.lit(1)).alias("bookings"), F.sum("price").alias("_due"))
+    )
+    paid = (
+        payment_keys(payments, rules)
+        .groupBy("_ek", "_mk")
+        .agg(
+            F.count(F.lit(1)).alias("payments"),
+            F.sum("amount").alias("_paid"),
+            (F.min("currency") != F.max("currency")).alias("mixed_currency"),
+        )
+    )
+    joined = booked.join(paid, ["_ek", "_mk"], "full_outer")
+    due = F.coalesce(F.col("_due"), F.lit(0)).cast("decimal(18,2)")
+    received = F.coalesce(F.col("_paid"), F.lit(0)).cast("decimal(18,2)")
+    return joined.select(
+        F.col("_ek").alias("email"),
+        F.col("_mk").alias("month"),
+        F.coalesce(F.col("bookings"), F.lit(0)).alias("bookings"),
+        due.alias("due"),
+        F.coalesce(F.col("payments"), F.lit(0)).alias("payments"),
+        received.alias("paid"),
+        (received - due).cast("decimal(18,2)").alias("difference"),
+        F.when(F.col("payments").isNull(), "unpaid")
+        .when(F.col("bookings").isNull(), "no_booking")
+        .when(received == due, "paid")
+        .when(received < due, "part_paid")
+        .otherwise("over_paid")
+        .alias("verdict"),
+        F.coalesce(F.col("mixed_currency"), F.lit(False)).alias("mixed_currency"),
+    )
+
+
 def revenue_and_refunds(payments: DataFrame, rules: StatusRules = RULES, all_months: bool = False) -> DataFrame:
     """Per month: sum of succeeded and of refunded amounts.
 
@@ -334,6 +379,12 @@ def run_unified_ledger(spark: SparkSession, root: str) -> DataFrame:
     return unified_ledger(p, b)
 
 
+def run_payment_amount_check(spark: SparkSession, root: str) -> DataFrame:
+    """Per (e-mail, month) key: what confirmed bookings cost against what succeeded payments paid."""
+    b, p, _ = _sources(spark, root)
+    return payment_amount_check(b, p)
+
+
 # Reference SQL (DuckDB dialect, tables as views under their names) stating what the queries return.
 
 UNPAID_BOOKINGS_SQL = """
@@ -419,3 +470,27 @@ UNION ALL
 SELECT 'bookings', booking_id, start_date, email, course, printf('%.2f', price) || ' (' || status || ')'
 FROM bookings
 """
+
+PAYMENT_AMOUNT_CHECK_SQL = """
+WITH booked AS (
+  SELECT coalesce(email, '') AS email, date_trunc('month', start_date)::DATE AS month,
+         count(*) AS bookings, sum(price) AS due
+  FROM bookings WHERE status = 'potwierdzona' GROUP BY 1, 2),
+paid AS (
+  SELECT coalesce(email, '') AS email, date_trunc('month', paid_on)::DATE AS month,
+         count(*) AS payments, sum(amount) AS paid, min(currency) <> max(currency) AS mixed_currency
+  FROM payments WHERE status = 'succeeded' GROUP BY 1, 2)
+SELECT coalesce(b.email, p.email) AS email, coalesce(b.month, p.month) AS month,
+       coalesce(b.bookings, 0)::BIGINT AS bookings,
+       coalesce(b.due, 0)::DECIMAL(18,2) AS due,
+       coalesce(p.payments, 0)::BIGINT AS payments,
+       coalesce(p.paid, 0)::DECIMAL(18,2) AS paid,
+       (coalesce(p.paid, 0) - coalesce(b.due, 0))::DECIMAL(18,2) AS difference,
+       CASE WHEN p.payments IS NULL THEN 'unpaid'
+            WHEN b.bookings IS NULL THEN 'no_booking'
+            WHEN p.paid = b.due THEN 'paid'
+            WHEN p.paid < b.due THEN 'part_paid'
+            ELSE 'over_paid' END AS verdict,
+       coalesce(p.mixed_currency, false) AS mixed_currency
+FROM booked b FULL OUTER JOIN paid p ON b.email = p.email AND b.month = p.month
+"""

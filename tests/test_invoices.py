@@ -151,3 +151,42 @@ def test_made_up_page_without_anchor_or_totals(spark):
     row = invoices.invoice_register(df).collect()[0]
     assert row.invoice_no is None and row.seller is None and row.buyer is None and row.gross is None and row.seller_tax_id is None
     assert invoices.line_items(df).count() == 0
+
+
+def test_duplicate_invoice_numbers_against_counting(spark):
+    # Register rows made up for the test: a number in three files, one in two, a unique one,
+    # rows without a number and a number that differs only in case.
+    rows = [
+        ("a.pdf", "FV/1", "2024-01-02", "111", "222", "100.00"),
+        ("b.pdf", "FV/1", "2024-01-03", "111", "222", "100.00"),
+        ("c.pdf", "FV/1", None, None, "333", None),
+        ("d.pdf", "FV/2", "2024-02-01", "111", "444", "50.10"),
+        ("e.pdf", "FV/2", "2024-02-01", "111", "444", "50.10"),
+        ("f.pdf", "FV/3", "2024-03-01", "111", "555", "7.00"),
+        ("g.pdf", None, "2024-03-02", "111", "555", "7.00"),
+        ("h.pdf", None, "2024-03-03", "111", "555", "8.00"),
+        ("i.pdf", "fv/3", "2024-03-04", "111", "555", "9.00"),
+    ]
+    df = spark.createDataFrame(
+        rows, "file string, invoice_no string, issue_date string, seller_tax_id string, buyer_tax_id string, gross string"
+    ).select(
+        "file", "invoice_no", F.col("issue_date").cast("date").alias("issue_date"), "seller_tax_id", "buyer_tax_id",
+        F.col("gross").cast("decimal(18,2)").alias("gross"),
+    )
+    got = {(r.invoice_no, r.file, r.files) for r in invoices.duplicate_invoice_numbers(df).collect()}
+    files_per_number: dict[str, list[str]] = {}
+    for r in rows:
+        if r[1] is not None:
+            files_per_number.setdefault(r[1], []).append(r[0])
+    want = {(n, f, len(fs)) for n, fs in files_per_number.items() if len(fs) > 1 for f in fs}
+    assert got == want
+    assert {n for n, _, _ in got} == {"FV/1", "FV/2"}
+
+
+def test_duplicate_invoice_numbers_over_stored_pages(spark, sf_query):
+    register = invoices.invoice_register(load(spark, sf_query, "invoice_docs"))
+    got = invoices.duplicate_invoice_numbers(register)
+    numbers = register.filter(F.col("invoice_no").isNotNull()).groupBy("invoice_no").count()
+    want = numbers.filter("count > 1").agg(F.coalesce(F.sum("count"), F.lit(0))).first()[0]
+    assert got.count() == want
+    assert got.filter("files < 2").count() == 0
