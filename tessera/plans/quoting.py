@@ -86,20 +86,63 @@ def price_lines(lines: DataFrame, catalogue: DataFrame) -> DataFrame:
     )
 
 
-def line_margins(priced: DataFrame, quotes: DataFrame) -> DataFrame:
-    """Line cost over the quote's term, contract value and margin share."""
+def _line_value_and_cost(priced: DataFrame, quotes: DataFrame) -> DataFrame:
+    """Priced lines with their quote's term, cost over that term and contract value."""
     terms = quotes.select("quote_id", _term().alias("term"))
     joined = priced.join(terms, "quote_id", "left").withColumn("term", F.coalesce(F.col("term"), F.lit(DEFAULT_TERM)))
     unit_cost = F.coalesce(F.col("unit_cost"), F.lit(0).cast(MONEY))
     base = F.col("quantity") * unit_cost
     cost = F.when(F.lower(F.col("billing")) == "monthly", base * F.col("term")).otherwise(base).cast(MONEY)
     value = (F.col("one_off") + F.col("monthly") * F.col("term")).cast(MONEY)
-    return joined.select(
+    return joined.withColumns({"cost": cost, "value": value})
+
+
+def line_margins(priced: DataFrame, quotes: DataFrame) -> DataFrame:
+    """Line cost over the quote's term, contract value and margin share."""
+    value = F.col("value")
+    return _line_value_and_cost(priced, quotes).select(
         "quote_id",
         "line_no",
-        cost.alias("cost"),
-        value.alias("value"),
-        F.when(value != 0, (value - cost).cast("double") / value.cast("double")).alias("margin_share"),
+        "cost",
+        "value",
+        F.when(value != 0, (value - F.col("cost")).cast("double") / value.cast("double")).alias("margin_share"),
+    )
+
+
+def catalogue_coverage(priced: DataFrame, quotes: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Per catalogue product (lower-cased name): quote lines, quotes, quantity, contract value and cost.
+
+    Products never quoted stay in the list with zero counts and ``quoted`` false. Lines are
+    summed per (product, quote) and then per product, both partial aggregates, so the distinct
+    quote count needs no per-product set and a popular product never gathers in one task.
+    """
+    lines = _line_value_and_cost(priced, quotes).filter(F.col("known")).withColumn("product_key", F.lower(F.col("product")))
+    per_quote = lines.groupBy("product_key", "quote_id").agg(
+        F.count(F.lit(1)).alias("quote_lines"),
+        F.sum("quantity").alias("quantity"),
+        F.sum("value").alias("value"),
+        F.sum("cost").alias("cost"),
+    )
+    per_product = per_quote.groupBy("product_key").agg(
+        F.sum("quote_lines").alias("quote_lines"),
+        F.count("quote_id").alias("quotes"),
+        F.sum("quantity").alias("quantity"),
+        F.sum("value").alias("value"),
+        F.sum("cost").alias("cost"),
+    )
+    index = catalogue_index(catalogue).withColumnRenamed("_pkey", "product_key")
+    joined = index.join(per_product, "product_key", "left")
+    return joined.select(
+        "product_key",
+        "sku",
+        "category",
+        "billing",
+        F.coalesce(F.col("quote_lines"), F.lit(0)).cast("long").alias("quote_lines"),
+        F.coalesce(F.col("quotes"), F.lit(0)).cast("long").alias("quotes"),
+        F.coalesce(F.col("quantity"), F.lit(0)).cast("long").alias("quantity"),
+        F.coalesce(F.col("value"), F.lit(0)).cast(MONEY).alias("value"),
+        F.coalesce(F.col("cost"), F.lit(0)).cast(MONEY).alias("cost"),
+        F.col("quote_lines").isNotNull().alias("quoted"),
     )
 
 
@@ -269,6 +312,12 @@ def run_seller_quote_funnel(spark: SparkSession, root: str) -> DataFrame:
     return seller_funnel(quote_totals(price_lines(lines, cat), q), q)
 
 
+
+def run_quote_catalogue_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Per catalogue product: how often and for how much it is quoted, never-quoted products included."""
+    q, lines, cat = _inputs(spark, root)
+    return catalogue_coverage(price_lines(lines, cat), q, cat)
+
 # Reference SQL (DuckDB dialect) stating what the queries return.
 
 _PRICED_CTE = """
@@ -357,3 +406,15 @@ SELECT q.seller, date_trunc('month', q.quote_date)::DATE AS month, count(*)::BIG
        CASE WHEN sum(b.net) = 0 THEN 0 ELSE sum(b.margin)::DOUBLE / sum(b.net)::DOUBLE END AS margin_share
 FROM b JOIN quotes q USING (quote_id) GROUP BY 1, 2
 """
+
+QUOTE_CATALOGUE_COVERAGE_SQL = f"""
+WITH {_PRICED_CTE},
+per AS (SELECT lower(product) AS pkey, count(*) AS quote_lines, count(DISTINCT quote_id) AS quotes,
+               sum(quantity) AS quantity, sum(value) AS value, sum(cost) AS cost
+        FROM lm WHERE known GROUP BY 1)
+SELECT i.pkey AS product_key, i.sku, i.category, i.billing,
+       coalesce(p.quote_lines, 0)::BIGINT AS quote_lines, coalesce(p.quotes, 0)::BIGINT AS quotes,
+       coalesce(p.quantity, 0)::BIGINT AS quantity, coalesce(p.value, 0)::DECIMAL(18,2) AS value,
+       coalesce(p.cost, 0)::DECIMAL(18,2) AS cost, p.quote_lines IS NOT NULL AS quoted
+FROM idx i LEFT JOIN per p USING (pkey)
+"""
