@@ -28,6 +28,7 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", c
     both = both.checkpoint()
     nodes = edges.select(F.col(src).alias("node")).unionByName(edges.select(F.col(dst).alias("node"))).distinct()
     labels = nodes.select("node", F.col("node").alias("label")).checkpoint()
+    cached = None
     for round_no in range(1, max_rounds + 1):
         offered = both.join(labels.withColumnRenamed("node", "b"), "b").groupBy("a").agg(F.min("label").alias("offer"))
         lowered = labels.join(offered.withColumnRenamed("a", "node"), "node", "left").select(
@@ -39,8 +40,14 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", c
         updated = lowered.join(parents, "label", "left").select(
             "node", F.least(F.col("label"), F.coalesce(F.col("parent_label"), F.col("label"))).alias("label"), "old"
         )
-        updated = updated.checkpoint() if round_no % checkpoint_every == 0 else updated.persist()
-        changed = updated.filter(F.col("label") != F.col("old")).limit(1).count()
+        kept = round_no % checkpoint_every != 0
+        updated = updated.persist() if kept else updated.checkpoint()
+        # A full count materialises every cached partition, so the previous round's cache can be
+        # released: labels of finished rounds never pile up in executor storage.
+        changed = updated.filter(F.col("label") != F.col("old")).count()
+        if cached is not None:
+            cached.unpersist()
+        cached = updated if kept else None
         labels = updated.select("node", "label")
         if changed == 0:
             break
