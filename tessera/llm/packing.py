@@ -39,25 +39,24 @@ END = 1
 #: Pieces that one group has on average.
 GROUP_PIECES = 20_000
 ISLANDS, EPOCHS, GENERATIONS, POPULATION = 3, 3, 12, 6
-#: Words whose ids a Python worker remembers at most.
-KNOWN_WORDS = 400_000
-#: How the tokenizer divides a word, and the characters whose words it handles itself.
+#: How the tokenizer divides a text.
 WORD_PARTS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
+#: In texts without the characters of ``MIXED``, parts are words and the marks between them.
+MARKS = re.compile(r"[^\w\s]+")
+MIXED = re.compile("['_\\d\x1c-\x1f\u00b2\u00b3\u00b9\u00bc-\u00be]")
 NOT_LATIN = re.compile("[^\0-\u012f]")
 
 
 class WordEncoder:
-    """Ids of texts from a word-ending BPE tokenizer, with a memory of words.
+    """Ids of texts from a tokenizer that lowers case, drops blanks and marks the ends of words.
 
-    The tokenizer drops blanks and never merges across them, so each word between blanks has the
-    same ids everywhere. New words go through the tokenizer's own merges in one call per text; a
-    space stands for the end of a word there. Words with characters outside the Latin blocks, for
-    which lower case and composed forms have special rules, go through the tokenizer itself.
+    Its merges run on a text in which every part of a word is followed by a space, which stands
+    for the end mark. Texts with characters outside the Latin blocks, for which lower case and
+    composed forms have special rules, go through the tokenizer itself, which is slower.
     """
 
     def __init__(self, definition: str):
         self.definition = definition
-        self.known: dict[bytes, bytes] = {}
         self.tokenizer = None
 
     def __reduce__(self):
@@ -69,48 +68,18 @@ class WordEncoder:
         printable = [b for b in range(256) if chr(b).isprintable() and b not in (32, 160, 173)]
         letters = {chr(b): b for b in printable}
         letters |= {chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in printable)}
-        vocabulary = json.loads(self.definition)["model"]["vocab"]
         as_bytes = lambda token: bytes(letters[c] for c in token.removesuffix("</w>")) + b" " * token.endswith("</w>")
-        ranks = {as_bytes(token): i for token, i in vocabulary.items()}
+        ranks = {as_bytes(token): i for token, i in json.loads(self.definition)["model"]["vocab"].items()}
         self.merges = tiktoken.Encoding("words", pat_str="[^ ]+ ", mergeable_ranks=ranks, special_tokens={})
-        self.closes = np.zeros(len(vocabulary), bool)
-        self.closes[[i for token, i in ranks.items() if token.endswith(b" ")]] = True
 
-    def learn(self, words: list[bytes]) -> None:
+    def encode(self, text: str) -> list[int]:
         if self.tokenizer is None:
             self.load()
-        if len(self.known) + len(words) > KNOWN_WORDS:
-            self.known.clear()
-        joined = b" ".join(words).decode()
-        if NOT_LATIN.search(joined):
-            odd = [w for w in words if NOT_LATIN.search(w.decode())]
-            found = self.tokenizer.encode_batch([w.decode() for w in odd], add_special_tokens=False)
-            self.known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(odd, found, strict=True))
-            words = [w for w in words if w not in self.known]
-            joined = b" ".join(words).decode()
-        if not words:
-            return
-        parts: list[str] = []
-        counts = []
-        for word in joined.lower().split(" "):
-            if word.isalpha():
-                parts.append(word)
-                counts.append(1)
-            else:
-                own = WORD_PARTS.findall(word)
-                parts += own
-                counts.append(len(own))
-        ids = np.array(self.merges.encode_ordinary(" ".join(parts) + " "), "<u4") if parts else np.empty(0, "<u4")
-        ends = np.append(0, 4 * (np.flatnonzero(self.closes[ids]) + 1))[np.append(0, np.cumsum(counts))].tolist()
-        data = ids.tobytes()
-        self.known.update(zip(words, [data[i:j] for i, j in zip(ends, ends[1:], strict=False)], strict=True))
-
-    def encode(self, text: str) -> np.ndarray:
-        words = text.encode().split()
-        known = self.known
-        if new := {w for w in words if w not in known}:
-            self.learn(list(new) if len(known) + len(new) <= KNOWN_WORDS else list(set(words)))
-        return np.frombuffer(b"".join([known[w] for w in words]), "<u4")
+        if NOT_LATIN.search(text):
+            return self.tokenizer.encode(text, add_special_tokens=False).ids
+        text = text.lower()
+        parts = WORD_PARTS.findall(text) if MIXED.search(text) else MARKS.sub(r" \g<0> ", text).split()
+        return self.merges.encode_ordinary(" ".join(parts) + " ") if parts else []
 
 
 def cut_into_pieces(docs: DataFrame, definition: str, capacity: int = CAPACITY, id_column: str = "doc_id", text: str = "text") -> DataFrame:
@@ -123,7 +92,7 @@ def cut_into_pieces(docs: DataFrame, definition: str, capacity: int = CAPACITY,
         for batch in batches:
             row, piece, start, length, crc = [], [], [], [], []
             for i, value in enumerate(batch.column(1)):
-                ids = np.append(encoder.encode(value.as_py()), np.uint32(END)).astype("<u4")
+                ids = np.array([*encoder.encode(value.as_py()), END], "<u4")
                 for k, at in enumerate(range(0, len(ids), capacity)):
                     part = ids[at : at + capacity]
                     for column, v in zip((row, piece, start, length, crc), (i, k, at, len(part), zlib.crc32(part.tobytes())), strict=True):
