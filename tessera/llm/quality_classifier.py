@@ -75,8 +75,11 @@ def cut(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([flat, ahead], axis=1), starts
 
 
-def train(texts: list[bytes], labels: np.ndarray, epochs: int = 6, batch: int = 32, rate: float = 0.01, seed: int = 7) -> ByteNetwork:
-    """Fit the network to the log loss with Adam; only the winning window of a chunk learns."""
+def train(texts: list[bytes], labels: np.ndarray, steps: int = 400, batch: int = 32, rate: float = 0.01, seed: int = 7) -> ByteNetwork:
+    """Fit the network to the log loss with Adam; only the winning window of a chunk learns.
+
+    Every text is seen six times, and more often if that makes fewer than ``steps`` steps.
+    """
     rng = np.random.default_rng(seed)
     net = ByteNetwork(rng.normal(0, 0.2, (WIDTH, 256, FILTERS)).astype(np.float32), np.zeros(2 * FILTERS, np.float32), np.zeros(1, np.float32))
     if not texts:
@@ -85,7 +88,7 @@ def train(texts: list[bytes], labels: np.ndarray, epochs: int = 6, batch: int =
     parameters = [net.filters, net.weights, net.bias]
     first, second = ([np.zeros_like(p) for p in parameters] for _ in range(2))
     step = 0
-    for _ in range(epochs):
+    for _ in range(max(6, -(-steps * batch // len(texts)))):
         order = rng.permutation(len(texts))
         for rows in np.split(order, range(batch, len(order), batch)):
             chunks, starts = cut([texts[i] for i in rows])
@@ -118,7 +121,8 @@ def train(texts: list[bytes], labels: np.ndarray, epochs: int = 6, batch: int =
 def fit_classifier(docs: DataFrame, labels: DataFrame, label: str = "quality", id_column: str = "doc_id", text: str = "text", sample: int = SAMPLE_TEXTS) -> ByteNetwork:
     """Network fitted to at most ``sample`` labelled texts, chosen by the hash of their ids."""
     chosen = labels.filter(F.col(label).isNotNull() & F.col(id_column).isNotNull()).select(id_column, label).orderBy(F.xxhash64(id_column), label).limit(sample)
-    rows = docs.select(id_column, whole_text(text).cast("binary").alias("_text")).join(F.broadcast(chosen), id_column).orderBy(F.xxhash64(id_column)).select("_text", label)
+    rows = docs.select(id_column, whole_text(text).cast("binary").alias("_text")).join(F.broadcast(chosen), id_column).limit(sample)
+    rows = rows.orderBy(F.xxhash64(id_column)).select("_text", label)
     found = list(rows.toLocalIterator())
     return train([bytes(t) for t, _ in found], np.array([float(y) for _, y in found], np.float32))
 
