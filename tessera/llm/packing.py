@@ -24,6 +24,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
@@ -39,20 +40,23 @@ END = 1
 #: Pieces that one group has on average.
 GROUP_PIECES = 20_000
 ISLANDS, EPOCHS, GENERATIONS, POPULATION = 3, 3, 12, 6
-#: How the tokenizer divides a text.
+#: How the tokenizer divides a word.
 WORD_PARTS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
-#: In texts without the characters of ``MIXED``, parts are words and the marks between them.
+#: In words without the characters of ``MIXED``, parts are letters and the marks between them.
 MARKS = re.compile(r"[^\w\s]+")
-MIXED = re.compile("['_\\d\x1c-\x1f\u00b2\u00b3\u00b9\u00bc-\u00be]")
-NOT_LATIN = re.compile("[^\0-\u012f]")
+MIXED = r"['_\d\x1c-\x1f\x{85}\x{a0}\x{b2}\x{b3}\x{b9}\x{bc}-\x{be}]"
+NOT_LATIN = r"[^\x00-\x{12f}]"
+#: Bytes of text that are encoded together.
+TOGETHER = 16 << 20
 
 
 class WordEncoder:
     """Ids of texts from a tokenizer that lowers case, drops blanks and marks the ends of words.
 
-    Its merges run on a text in which every part of a word is followed by a space, which stands
-    for the end mark. Texts with characters outside the Latin blocks, for which lower case and
-    composed forms have special rules, go through the tokenizer itself, which is slower.
+    Nothing merges across blanks, so each distinct word of a batch is encoded once. The
+    tokenizer's merges run on a list of words in which every part is followed by a space, which
+    stands for the end mark. Words with characters outside the Latin blocks, for which lower case
+    and composed forms have special rules, go through the tokenizer itself, which is slower.
     """
 
     def __init__(self, definition: str):
@@ -70,16 +74,47 @@ class WordEncoder:
         letters |= {chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in printable)}
         as_bytes = lambda token: bytes(letters[c] for c in token.removesuffix("</w>")) + b" " * token.endswith("</w>")
         ranks = {as_bytes(token): i for token, i in json.loads(self.definition)["model"]["vocab"].items()}
-        self.merges = tiktoken.Encoding("words", pat_str="[^ ]+ ", mergeable_ranks=ranks, special_tokens={})
-
-    def encode(self, text: str) -> list[int]:
+        self.merges = tiktoken.Encoding("words", pat_str="[^ \n]+[ \n]", mergeable_ranks=ranks, special_tokens={})
+        self.closes = np.zeros(len(ranks), bool)
+        self.closes[[i for token, i in ranks.items() if token.endswith(b" ")]] = True
+
+    def encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of the words one after another, and where each word's ids begin and end."""
+        odd = pc.match_substring_regex(words, NOT_LATIN).to_numpy(zero_copy_only=False)
+        mixed = pc.match_substring_regex(words, MIXED).to_numpy(zero_copy_only=False) & ~odd
+        plain = ~mixed & ~odd
+        pick = lambda mask: words.filter(pa.array(mask)).to_pylist()
+        lines = [MARKS.sub(r" \g<0> ", "\n".join(pick(plain)).lower())] if plain.any() else []
+        lines += [" ".join(WORD_PARTS.findall(w.lower())) for w in pick(mixed)]
+        text = " \n".join(["\n".join(lines).replace("\n", " \n"), ""])
+        data = np.frombuffer(text.encode(), np.uint8)
+        blank = (data == 32) | (data == 10)
+        part_ends = np.flatnonzero(blank[1:] & ~blank[:-1])
+        parts = np.searchsorted(part_ends, np.flatnonzero(data == 10))
+        ids = np.array(self.merges.encode_to_numpy(text.replace("\n", " "), disallowed_special=()), "<u4")
+        ends = np.append(0, np.flatnonzero(self.closes[ids]) + 1)[parts]
+        bounds = np.zeros((2, len(words)), np.int64)
+        order = np.concatenate([np.flatnonzero(plain), np.flatnonzero(mixed)])
+        bounds[:, order] = np.append(0, ends[:-1])[: len(order)], ends[: len(order)]
+        if odd.any():
+            found = [np.array(e.ids, "<u4") for e in self.tokenizer.encode_batch(pick(odd), add_special_tokens=False)]
+            after = len(ids) + np.cumsum([len(x) for x in found])
+            bounds[:, odd] = after - [len(x) for x in found], after
+            ids = np.concatenate([ids, *found])
+        return ids, bounds
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts one after another, and where each text's ids end."""
         if self.tokenizer is None:
             self.load()
-        if NOT_LATIN.search(text):
-            return self.tokenizer.encode(text, add_special_tokens=False).ids
-        text = text.lower()
-        parts = WORD_PARTS.findall(text) if MIXED.search(text) else MARKS.sub(r" \g<0> ", text).split()
-        return self.merges.encode_ordinary(" ".join(parts) + " ") if parts else []
+        split = pc.ascii_split_whitespace(texts)
+        words = split.flatten().dictionary_encode()
+        ids, (start, end) = self.encode_words(words.dictionary)
+        own = words.indices.to_numpy()
+        lengths = (end - start)[own]
+        after = np.append(0, np.cumsum(lengths))
+        at = np.repeat(start[own] - after[:-1], lengths) + np.arange(after[-1])
+        return ids[at], after[np.cumsum(pc.list_value_length(split).to_numpy())]
 
 
 def cut_into_pieces(docs: DataFrame, definition: str, capacity: int = CAPACITY, id_column: str = "doc_id", text: str = "text") -> DataFrame:
@@ -90,14 +125,19 @@ def cut_into_pieces(docs: DataFrame, definition: str, capacity: int = CAPACITY,
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            row, piece, start, length, crc = [], [], [], [], []
-            for i, value in enumerate(batch.column(1)):
-                ids = np.array([*encoder.encode(value.as_py()), END], "<u4")
-                for k, at in enumerate(range(0, len(ids), capacity)):
-                    part = ids[at : at + capacity]
-                    for column, v in zip((row, piece, start, length, crc), (i, k, at, len(part), zlib.crc32(part.tobytes())), strict=True):
-                        column.append(v)
-            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(row, pa.int64())), pa.array(piece, pa.int32()), *(pa.array(x, pa.int64()) for x in (start, length, crc))], names)
+            sizes = np.cumsum(pc.binary_length(batch.column(1)).to_numpy())
+            steps = np.flatnonzero(np.diff(sizes // TOGETHER, prepend=-1)).tolist() if batch.num_rows else []
+            for first, last in zip(steps, [*steps[1:], batch.num_rows], strict=True):
+                part = batch.slice(first, last - first)
+                ids, ends = encoder.encode(part.column(1))
+                row, piece, start, length, crc = [], [], [], [], []
+                for i, (a, b) in enumerate(zip([0, *ends[:-1].tolist()], ends.tolist(), strict=True)):
+                    own = np.append(ids[a:b], np.uint32(END))
+                    for k, at in enumerate(range(0, len(own), capacity)):
+                        data = own[at : at + capacity]
+                        for column, v in zip((row, piece, start, length, crc), (i, k, at, len(data), zlib.crc32(data)), strict=True):
+                            column.append(v)
+                yield pa.RecordBatch.from_arrays([part.column(0).take(pa.array(row, pa.int64())), pa.array(piece, pa.int32()), *(pa.array(x, pa.int64()) for x in (start, length, crc))], names)
 
     kind = rows.schema[0].dataType.simpleString()
     return rows.mapInArrow(pieces, f"`{id_column}` {kind}, piece int, start bigint, length bigint, ids_crc32 bigint")
@@ -170,22 +210,25 @@ def _as_bins(numbers: pd.Series) -> list[list[int]]:
     return [x.tolist() for x in np.split(order, np.flatnonzero(np.diff(numbers.to_numpy()[order])) + 1)]
 
 
-def _with_bins(part: pd.DataFrame, bins: list[list[int]], capacity: int) -> pd.DataFrame:
+def _with_bins(part: pd.DataFrame, bins: list[list[int]], capacity: int, full: float = 0.0) -> pd.DataFrame:
     """``part`` with each piece's bin, the number of bins above the least possible, and whether
-    the piece is in the emptiest bin."""
+    the piece is in the emptiest bin or in one filled to less than the share ``full``."""
     lengths, numbers = part["length"].to_numpy(), np.empty(len(part), np.int64)
     for b, items in enumerate(bins):
         numbers[items] = b
-    emptiest = int(np.argmin([lengths[b].sum() for b in bins]))
-    return part.assign(_bin=numbers, _extra=len(bins) - -(-int(lengths.sum()) // capacity), _loose=numbers == emptiest)
+    fill = np.array([lengths[b].sum() for b in bins])
+    loose = fill < full * capacity
+    loose[fill.argmin()] = True
+    return part.assign(_bin=numbers, _extra=len(bins) - -(-int(lengths.sum()) // capacity), _loose=loose[numbers])
 
 
 def pack(pieces: DataFrame, capacity: int = CAPACITY, group_pieces: int = GROUP_PIECES, level: int = 0) -> DataFrame:
     """``pieces`` (with a column ``length`` of at most ``capacity``) plus ``sequence_id`` and ``offset``.
 
-    The emptiest sequence of each group is opened again, and its pieces are packed together with
-    those of the other groups, at the next ``level``; so the groups leave one part-filled sequence
-    in all, not one each.
+    The emptiest sequences of each group are opened again, and their pieces are packed together
+    with those of the other groups, at the next ``level``; so the groups leave one part-filled
+    sequence in all, not one each. That also mends a single sequence too many, so groups evolve only
+    for more than one, and the last group, which has no next level, for any.
     """
     names = pieces.columns
     count = pieces.count()
@@ -198,12 +241,13 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, group_pieces: int = GROUP_
         lengths, bins = part["length"].to_numpy(), []
         best_fit(lengths, falling(lengths, np.arange(len(part))), bins, [], capacity)
         part["_item"], part["_island"] = np.arange(len(part)), 0
-        return _with_bins(part, bins, capacity)
+        return _with_bins(part, bins, capacity, 0.0 if level else 0.98)
 
     packed = store_table(dealt.groupBy("_group").applyInPandas(first_packing, f"{schema}, _item bigint, _island int, _bin bigint, _extra bigint, _loose boolean"))
-    open_groups = packed.filter("_extra > 0")
+    spare = 1 if groups > 1 else 0
+    open_groups = packed.filter(F.col("_extra") > spare)
     if not open_groups.isEmpty():
-        closed = packed.filter("_extra = 0")
+        closed = packed.filter(F.col("_extra") <= spare)
         packed = closed.unionByName(_evolve_groups(open_groups, capacity))
 
     def place(part: pd.DataFrame) -> pd.DataFrame:
