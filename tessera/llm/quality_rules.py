@@ -57,7 +57,9 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
         "n_caps": F.size(F.split(body, r"\p{Lu}{2,}")) - 1,
         "n_stops": F.size(F.split(body, r"(?<=\p{Ll})[.,]")) - 1,
     }
-    return base.withColumn(windows, hashes).select(*docs.columns, F.struct(*(c.cast("long").alias(n) for n, c in counts.items())).alias(measures))
+    found = F.struct(*(c.cast("long").alias(n) for n, c in counts.items()))
+    # A filter on the counts would otherwise move below them and repeat their expressions in full.
+    return base.withColumn(windows, hashes).select(*docs.columns, F.explode(F.array(found)).alias(measures))
 
 
 def _covered(windows: Column) -> Column:
