@@ -3,8 +3,8 @@
 Words are counted over all training texts. In the order of their spelling they are divided into
 classes of similar weight, so that a class holds words that begin alike. The probability of a word
 is that of its class in its context, times its share of the class by count. The first factor is a
-softmax over hashed features of the context: the word before, the one before that (a skip feature)
-and the two together. Tasks train it side by side by stochastic gradient steps over all training
+softmax over hashed features of the context: the word before (a bigram) and the one before that (a
+skip feature). Tasks train it side by side by stochastic gradient steps over all training
 texts, and their weights are averaged, feature by feature.
 
 Tasks know the counts of a bounded number of frequent words. The other words of a text are few and
@@ -35,9 +35,9 @@ from tessera.sources import load
 
 END = b""
 #: Words known by number, their classes, and rows of the feature table.
-KNOWN_WORDS, CLASSES, FEATURES = 200_000, 64, 1 << 14
+KNOWN_WORDS, CLASSES, FEATURES = 200_000, 32, 1 << 14
 #: Tasks that train side by side at most, and words per gradient step.
-LEARNERS, BATCH = 512, 4096
+LEARNERS, BATCH = 512, 8192
 #: Words that a counting task holds before it hands on its counts.
 HELD_WORDS = 500_000
 
@@ -134,7 +134,7 @@ def context_features(texts: list[np.ndarray]) -> np.ndarray:
     before = np.concatenate([x[1:-1] for x in padded])
     skipped = np.concatenate([x[:-2] for x in padded])
     a, b, m = before, skipped, np.uint64(0x9E3779B97F4A7C15)
-    mixed = [a * m, (b ^ np.uint64(0x5BD1E995)) * m, (a * m ^ (b >> np.uint64(7))) * np.uint64(0xBF58476D1CE4E5B9)]
+    mixed = [a * m, (b ^ np.uint64(0x5BD1E995)) * m]
     return np.stack([((x ^ (x >> np.uint64(31))) * m >> np.uint64(40)).astype(np.int64) % FEATURES for x in mixed])
 
 
