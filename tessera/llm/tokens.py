@@ -138,7 +138,8 @@ def encode_texts(docs: DataFrame, ranks: bytes, fields: str = "ids array<int>",
         return part.iloc[:1][others].assign(**{n: [v] for n, v in zip(added, values, strict=True)})
 
     between = f"{schema_of(chunks)}, _spans binary, _counts binary, _ids binary"
-    spread = chunks.repartition(row, start).mapInPandas(pieces, between)
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = chunks.repartition(tasks, row, start).mapInPandas(pieces, between)
     return short.unionByName(spread.groupBy(row).applyInPandas(joined, schema))
 
 
