@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.context import store_table
 from tessera.operators.components import connected_components
 from tessera.plans.cleaning import clean_register
 from tessera.sources import load
@@ -25,7 +26,7 @@ def identity_clusters(register: DataFrame, identifiers: tuple[str, ...] = IDENTI
     edges = None
     for ident in identifiers:
         present = rows.filter(F.col(ident).isNotNull()).select("row_id", F.col(ident).alias("value"))
-        anchor = present.groupBy("value").agg(F.min("row_id").alias("anchor"))
+        anchor = store_table(present.groupBy("value").agg(F.min("row_id").alias("anchor")))
         e = present.join(anchor, "value").filter(F.col("row_id") != F.col("anchor")).select(
             F.col("row_id").alias("src"), F.col("anchor").alias("dst")
         )

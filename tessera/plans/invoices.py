@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.parsing import iso_date, strict_amount
+from tessera.context import store_table
 from tessera.sources import load, sink_report
 
 MONEY = "decimal(18,2)"
@@ -254,16 +255,17 @@ def buyer_summary(register: DataFrame) -> DataFrame:
 
 
 def duplicate_invoice_numbers(register: DataFrame) -> DataFrame:
-    """Register rows whose invoice number occurs in more than one file, with that file count.
+    """Register rows whose seller and invoice number occur in more than one file, with that count.
 
-    Booking one invoice twice shows up as one number in two files. Files per number are
-    counted with a partial aggregate and joined back to the register, rather than a window
-    over the number, so a number shared by very many files never gathers in one task.
-    Rows without a number are not compared.
+    Booking one invoice twice shows up as one number of one seller in two files; two sellers may
+    use the same number. Rows without a number are not compared; missing tax IDs count as one
+    seller. The counts are stored before they are joined back, so that adaptive execution can
+    split a number shared by very many files.
     """
-    numbered = register.filter(F.col("invoice_no").isNotNull())
-    shared = numbered.groupBy("invoice_no").agg(F.count(F.lit(1)).alias("files")).filter(F.col("files") > 1)
-    return numbered.join(shared, "invoice_no", "inner").select(
+    seller = F.coalesce("seller_tax_id", F.lit("")).alias("seller_key")
+    numbered = register.filter(F.col("invoice_no").isNotNull()).select("*", seller)
+    shared = store_table(numbered.groupBy("invoice_no", "seller_key").agg(F.count(F.lit(1)).alias("files")).filter(F.col("files") > 1))
+    return numbered.join(shared, ["invoice_no", "seller_key"]).select(
         "invoice_no", "file", "issue_date", "seller_tax_id", "buyer_tax_id", "gross", "files"
     )
 

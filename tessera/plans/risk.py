@@ -19,8 +19,9 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.functions.text import month_start
 from tessera.operators.ranking import dense_position
-from tessera.plans.reconciliation import RULES, StatusRules, confirmed_bookings, paid_bookings
+from tessera.plans.reconciliation import RULES, StatusRules, confirmed_bookings
 from tessera.sources import load
 
 WINDOW_DAYS = 28
@@ -54,10 +55,14 @@ def booking_features(bookings: DataFrame, payments: DataFrame, rules: StatusRule
     )
     # Earlier bookings of the same client: a position within the client's bookings that stays
     # spread over many tasks even for an account holding a large share of all bookings.
-    conf = dense_position(conf, ["_ek"], "_order", "_nth").drop("_ek", "_order")
-    paid = paid_bookings(bookings, payments, rules).select("booking_id", F.lit(1.0).alias("paid"))
+    conf = dense_position(conf, ["_ek"], "_order", "_nth").drop("_order").withColumn("_mk", month_start(F.col("start_date")))
+    # A payment of the same client and month counts only if it came before the course began.
+    first = payments.filter(F.col("status") == rules.succeeded).groupBy(
+        F.coalesce(F.col("email"), F.lit("")).alias("_ek"), month_start(F.col("paid_on")).alias("_mk")
+    ).agg(F.min("paid_on").alias("_first"))
     return (
-        conf.join(paid, "booking_id", "left")
+        conf.join(first, ["_ek", "_mk"], "left")
+        .withColumn("paid", (F.col("_first") < F.col("start_date")).cast("double")).drop("_ek", "_mk", "_first")
         .withColumns(
             {
                 "paid": F.coalesce(F.col("paid"), F.lit(0.0)),

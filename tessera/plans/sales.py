@@ -18,8 +18,8 @@ from tessera.functions.text import month_long_label, month_short_label, month_st
 from tessera.operators.ranking import top_k_per_group
 from tessera.sources import load, sink_report
 
-_QUANTITY = r"^[0-9]+$"
-_MONEY = r"^[0-9]+(\.[0-9]{1,2})?$"
+_QUANTITY = r"^[0-9]+\z"
+_MONEY = r"^[0-9]+(\.[0-9]{1,2})?\z"
 SALES_COLUMNS = ["order_no", "order_date", "category", "channel", "product", "quantity", "unit_price", "value"]
 
 

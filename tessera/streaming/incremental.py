@@ -15,7 +15,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from tessera.context import job_state_dir
 from tessera.functions.text import month_start
@@ -32,7 +32,7 @@ def _is_folder(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.getFileStatus(hpath).isDirectory()
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
 
 
 def stream_table(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
@@ -65,11 +65,13 @@ def _run(stream: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint:
 
 
 def _latest_snapshot(spark: SparkSession, base: str, schema: str) -> DataFrame:
-    """Rows of the newest batch folder under ``base`` (empty when none was written)."""
-    try:
-        df = spark.read.parquet(base)
-    except Exception:
+    """Rows of the newest batch folder under ``base`` (empty when none was written).
+
+    Only a folder that does not exist counts as empty; any other fault stops the run.
+    """
+    if not _is_folder(spark, base):
         return spark.createDataFrame([], schema)
+    df = spark.read.schema(f"{schema}, batch bigint").parquet(base)
     newest = df.agg(F.max("batch").alias("batch"))
     return df.join(newest, "batch").drop("batch")
 
@@ -117,17 +119,16 @@ def run_sales_by_month_stream(spark: SparkSession, root: str) -> DataFrame:
 
 
 def payment_revenue_stream(
-    spark: SparkSession, source: str, state: str, lateness: str = "40 days", once: bool = True, max_files: int | None = None,
+    spark: SparkSession, source: str, state: str, once: bool = True, max_files: int | None = None,
     rules: StatusRules = RULES,
 ) -> None:
     """Monthly succeeded and refunded sums over payment records arriving late and out of order.
 
-    The event time is ``paid_on``; records up to ``lateness`` behind the newest payment date
-    still count. A payment id seen twice counts once: duplicates are dropped within the
-    watermark, so the de-duplication state is bounded by the lateness window.
+    A payment id counts once, however late or often it is delivered. The state keeps every id and
+    drops none by date: one payment with a mistyped future date would otherwise make all later
+    ones count as late.
     """
-    pays = stream_table(spark, source, max_files).withColumn("_event", F.col("paid_on").cast("timestamp"))
-    unique = pays.withWatermark("_event", lateness).dropDuplicatesWithinWatermark(["payment_id"])
+    unique = stream_table(spark, source, max_files).dropDuplicates(["payment_id"])
     status = F.col("status")
     agg = unique.groupBy(month_start(F.col("paid_on")).alias("month")).agg(
         F.sum(F.when(status == rules.succeeded, F.col("amount"))).alias("revenue"),
@@ -228,15 +229,15 @@ def run_reconciliation_stream(spark: SparkSession, root: str) -> DataFrame:
 def invoice_register_stream(spark: SparkSession, source: str, state: str, once: bool = True, max_files: int | None = None) -> None:
     """Extract each newly arriving invoice once into the invoice and line-item registers.
 
-    Page-1 rows are extracted in the stream itself (a narrow projection); the set of files
-    already seen is streaming de-duplication state, so a repeated page 1 adds nothing, also
+    Page-1 rows are extracted first (a narrow projection), so that only the short extracted rows
+    are shuffled and not whole pages with all their words. The set of files already seen is streaming de-duplication state, so a repeated page 1 adds nothing, also
     after a restart.
     """
     pages = stream_table(spark, source, max_files).filter(F.col("page_no") == 1)
-    fresh = pages.dropDuplicates(["file"])
+    fresh = extracted(pages).dropDuplicates(["file"])
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        rows = extracted(batch).persist()
+        rows = batch.persist()
         rows.select(*INVOICE_COLUMNS).write.mode("overwrite").parquet(_batch_dir(f"{state}/invoices", batch_id))
         rows.select("file", F.col("invoice_no").alias("invoice"), F.inline("items")).write.mode("overwrite").parquet(
             _batch_dir(f"{state}/line_items", batch_id)
@@ -263,29 +264,24 @@ def run_invoice_register_stream(spark: SparkSession, root: str) -> DataFrame:
 def merge_order_batch(spark: SparkSession, batch: DataFrame, batch_id: int, state: str) -> None:
     """Clean one delivery of raw exports and merge it into the standing register by key.
 
-    Files merged before are skipped, so delivering a file again changes nothing. Register
-    version ``N`` is the keep-first merge of version ``N-1`` and the batch, written to its own
-    folder; a replayed batch rewrites the same version. Per-batch change counts are written
-    beside it.
+    Merging keeps the first row of each key, so rows that arrive again change nothing, and a file
+    may arrive in parts. Register version ``N`` is the merge of version ``N-1`` and the batch,
+    written to its own folder; a replayed batch rewrites the same version. File names and change
+    counts of each batch are logged beside it. Only a register that does not exist yet counts as
+    empty; if it cannot be read, the run stops.
     """
-    files_dir = f"{state}/files"
-    try:
-        done = spark.read.parquet(files_dir).filter(F.col("batch") < batch_id).select("file_name").distinct()
-        batch = batch.join(done, "file_name", "left_anti")
-    except Exception:
-        pass
     batch = batch.persist()
     flagged = flag_junk(trim_cells(batch))
     cleaned = dedupe_keep_first(standardize(flagged.filter(~F.col("is_junk"))).select(*REGISTER_COLUMNS))
-    try:
-        prior = spark.read.parquet(f"{state}/register").filter(F.col("version") < batch_id)
+    previous = cleaned.limit(0)
+    if _is_folder(spark, f"{state}/register"):
+        stored = StructType([*previous.schema.fields, StructField("version", LongType())])
+        prior = spark.read.schema(stored).parquet(f"{state}/register").filter(F.col("version") < batch_id)
         newest = prior.agg(F.max("version").alias("version"))
         previous = prior.join(newest, "version").select(*REGISTER_COLUMNS)
-    except Exception:
-        previous = spark.createDataFrame([], cleaned.schema)
     merged = dedupe_keep_first(previous.unionByName(cleaned))
     merged.write.mode("overwrite").parquet(f"{state}/register/version={batch_id}")
-    batch.select("file_name").distinct().write.mode("overwrite").parquet(_batch_dir(files_dir, batch_id))
+    batch.select("file_name").distinct().write.mode("overwrite").parquet(_batch_dir(f"{state}/files", batch_id))
     flagged.agg(
         F.count(F.lit(1)).alias("rows_in"), F.count_if(F.col("is_junk")).alias("junk")
     ).crossJoin(cleaned.agg(F.count(F.lit(1)).alias("kept_in_batch"))).write.mode("overwrite").parquet(

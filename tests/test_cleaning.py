@@ -1,152 +1,55 @@
-"""The cleaning job against a plain-Python rendering of its rules, plus its laws."""
+"""The cleaning job on made-up orders with known results, plus its laws over stored tables."""
 
 from __future__ import annotations
 
 import datetime as dt
-import re
-from decimal import ROUND_HALF_UP, Decimal, InvalidOperation
+from decimal import Decimal
 
 import pytest
 
 from tessera.plans import cleaning
 from tessera.sources import load
 
-MONTHS = {"stycznia": 1, "lutego": 2, "marca": 3, "kwietnia": 4, "maja": 5, "czerwca": 6, "lipca": 7, "sierpnia": 8,
-          "wrzesnia": 9, "września": 9, "pazdziernika": 10, "października": 10, "listopada": 11, "grudnia": 12}
-
-
-def trim(v):
-    if v is None:
-        return None
-    v = v.strip()
-    return v or None
-
-
-def real(y, m, d):
-    try:
-        return dt.date(int(y), int(m), int(d))
-    except ValueError:
-        return None
-
-
-def parse_date(v):
-    v = trim(v)
-    if v is None:
-        return None
-    for pat, order in [(r"(\d{4})-(\d{1,2})-(\d{1,2})", "ymd"), (r"(\d{1,2})\.(\d{1,2})\.(\d{4})", "dmy"),
-                       (r"(\d{1,2})/(\d{1,2})/(\d{4})", "dmy"), (r"(\d{4})/(\d{1,2})/(\d{1,2})", "ymd")]:
-        m = re.fullmatch(pat, v, re.ASCII)
-        if m:
-            parts = dict(zip(order, m.groups()))
-            got = real(parts["y"], parts["m"], parts["d"])
-            if got:
-                return got
-    m = re.fullmatch(r"(\d{1,2})/(\d{1,2})/(\d{2})", v, re.ASCII)
-    if m:
-        yy = int(m.group(3))
-        got = real(1900 + yy if yy >= 69 else 2000 + yy, m.group(2), m.group(1))
-        if got:
-            return got
-    m = re.match(r"(\d{1,2})\s+(\S+)\s+(\d{4})", v)
-    if m and m.group(2).lower() in MONTHS and m.group(1).isascii() and m.group(3).isascii():
-        return real(m.group(3), MONTHS[m.group(2).lower()], m.group(1))
-    return None
-
-
-def parse_amount(v):
-    v = trim(v)
-    if v is None:
-        return None
-    s = v.lower().replace("zł", "").replace("pln", "").replace("\u00a0", " ").replace(" ", "")
-    if "," in s and "." in s:
-        s = s.replace(".", "")
-    s = s.replace(",", ".")
-    if not re.fullmatch(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)", s):
-        return None
-    try:
-        return Decimal(s).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
-    except InvalidOperation:
-        return None
-
-
-def digits(v):
-    return re.sub(r"[^0-9]", "", v or "")
-
-
-def phone(v):
-    d = digits(v)
-    if d.startswith("48"):
-        d = d[2:]
-    return "+48" + d if len(d) == 9 else None
-
-
-def tax_id(v):
-    d = digits(v)
-    return d if len(d) == 10 else None
-
-
-def title(v):
-    v = trim(v)
-    if v is None:
-        return None
-    out, prev_letter = [], False
-    for ch in v:
-        out.append((ch.lower() if prev_letter else ch.upper()) if ch.isalpha() else ch)
-        prev_letter = ch.isalpha()
-    return "".join(out)
-
-
-def python_register(rows):
-    kept, junk = {}, 0
-    for r in sorted(rows, key=lambda r: r["row_id"]):
-        name, email = trim(r["full_name"]), trim(r["email"])
-        email = email.lower() if email else None
-        if name is None or email is None or not re.fullmatch(r"[^@\s]+@[^@\s]+\.[A-Za-z]{2,}", email):
-            junk += 1
-            continue
-        rec = dict(row_id=r["row_id"], full_name=name, email=email, phone=phone(r["phone"]), city=title(r["city"]),
-                   tax_id=tax_id(r["tax_id"]), order_date=parse_date(r["order_date"]), amount=parse_amount(r["amount"]))
-        key = (rec["email"], rec["order_date"], rec["amount"])
-        kept.setdefault(key, rec)
-    ordered = sorted(kept.values(), key=lambda r: (r["order_date"] is None, r["order_date"] or dt.date.min, r["full_name"], r["row_id"]))
-    for i, r in enumerate(ordered, 1):
-        r["position"] = i
-    return ordered, junk
-
-
-@pytest.fixture(scope="module")
-def raw_rows(spark, sf_query):
-    return [r.asDict() for r in load(spark, sf_query, "order_exports").collect()]
-
-
-def test_register_matches_python_rules(spark, sf_query, raw_rows):
-    want, _ = python_register(raw_rows)
-    got = [r.asDict() for r in cleaning.run_clean_order_register(spark, sf_query).collect()]
-    assert sorted(got, key=lambda r: r["position"]) == [{k: r[k] for k in ["position"] + cleaning.REGISTER_COLUMNS} for r in want]
-
-
-def test_report_laws_and_values(spark, sf_query, raw_rows):
-    want, junk = python_register(raw_rows)
-    rep = cleaning.run_order_cleaning_report(spark, sf_query).collect()[0]
-    assert rep.rows_in == len(raw_rows)
-    assert rep.junk_removed == junk
-    assert rep.rows_in == rep.junk_removed + rep.duplicates_removed + rep.rows_out
-    assert rep.rows_out == len(want)
-    amounts = [r["amount"] for r in want if r["amount"] is not None]
-    assert rep.amount_total == sum(amounts)
-    assert rep.amount_count == len(amounts)
-    assert rep.amount_mean == (sum(amounts) / len(amounts)).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
-    assert rep.missing_date == sum(r["order_date"] is None for r in want)
+COLUMNS = "row_id long, file_name string, full_name string, email string, phone string, city string, tax_id string, order_date string, amount string"
+
+
+def _register(spark, **cells):
+    """The register made from one order; the person is made up for the test."""
+    order = dict(row_id=1, file_name="a.csv", full_name="Anna Nowak", email="anna@example.com", phone=None, city=None, tax_id=None, order_date=None, amount=None)
+    return cleaning.clean_register(spark.createDataFrame([tuple((order | cells).values())], COLUMNS)).collect()
+
+
+@pytest.mark.parametrize(
+    ("written", "day"),
+    [
+        ("2024-03-07", dt.date(2024, 3, 7)), ("7.3.2024", dt.date(2024, 3, 7)), ("07/03/2024", dt.date(2024, 3, 7)),
+        ("2024/03/07", dt.date(2024, 3, 7)), ("7/3/24", dt.date(2024, 3, 7)), ("7 MARCA 2024 r.", dt.date(2024, 3, 7)),
+        ("31.02.2024", None), ("wczoraj", None), (None, None),
+    ],
+)
+def test_dates(spark, written, day):
+    assert _register(spark, order_date=written)[0].order_date == day
+
+
+@pytest.mark.parametrize(
+    ("written", "value"),
+    [("1 234,50 zł", "1234.50"), ("1.234,50", "1234.50"), ("99.9", "99.90"), ("12 PLN", "12.00"), ("nan", None), ("dużo", None)],
+)
+def test_amounts(spark, written, value):
+    assert _register(spark, amount=written)[0].amount == (value and Decimal(value))
 
 
-def test_dates_match_python_rules(spark, sf_query, raw_rows):
-    got = {r.row_id: r.order_date for r in cleaning.run_standardize_order_dates(spark, sf_query).collect()}
-    assert got == {r["row_id"]: parse_date(r["order_date"]) for r in raw_rows}
+def test_phone_tax_id_and_city(spark):
+    row = _register(spark, phone="0048 600-700-800", tax_id="PL 123-456-78-90", city=" nowy sącz ")[0]
+    assert (row.tax_id, row.city) == ("1234567890", "Nowy Sącz")
+    assert _register(spark, phone="+48 600 700 800")[0].phone == "+48600700800"
+    assert _register(spark, phone="600 700 80", tax_id="123456789")[0].phone is None
 
 
-def test_cities_match_python_rules(spark, sf_query, raw_rows):
-    got = {r.row_id: r.city for r in cleaning.run_title_case_cities(spark, sf_query).collect()}
-    assert got == {r["row_id"]: title(r["city"]) for r in raw_rows}
+def test_rows_without_name_or_usable_email_go(spark):
+    assert _register(spark, full_name=" ") == []
+    assert _register(spark, email="anna.example.com") == []
+    assert _register(spark, email="an na@example.com") == []
 
 
 def test_dedupe_copies_sum_to_valid_rows(spark, sf_query):

@@ -96,3 +96,34 @@ def test_order_register_upsert_with_repeated_file(spark, sf_query, run_dir):
     want = cleaning.clean_register(raw)
     assert _rows(got) == _rows(want, got.columns)
     assert got.count() == got.select("row_id").distinct().count()
+
+
+def test_file_that_arrives_in_two_parts(spark, sf_query, run_dir):
+    raw = load(spark, sf_query, "order_exports")
+    src, state = f"{run_dir}/src", f"{run_dir}/state"
+    for odd in (0, 1):
+        _deliver(raw, src, F.col("row_id") % 2 == odd)
+        st.order_register_upsert(spark, src, state)
+    want = cleaning.clean_register(raw)
+    got = st.read_order_register(spark, state)
+    assert _rows(got) == _rows(want, got.columns)
+
+
+def test_unreadable_register_stops_the_run(spark, sf_query, run_dir):
+    raw = load(spark, sf_query, "order_exports").limit(50)
+    state = f"{run_dir}/state"
+    st.merge_order_batch(spark, raw, 0, state)
+    with open(f"{state}/register/version=0/part-broken.parquet", "w") as file:
+        file.write("deliberately corrupted for the test")
+    with pytest.raises(Exception, match="(?i)parquet|read"):
+        st.merge_order_batch(spark, raw, 1, state)
+
+
+def test_payment_with_a_mistyped_future_date(spark, sf_query, run_dir):
+    pays = load(spark, sf_query, "payments")
+    src, state = f"{run_dir}/src", f"{run_dir}/state"
+    future = pays.limit(1).withColumns({"payment_id": F.lit("typo"), "paid_on": F.lit("2035-01-01").cast("date")})
+    for part in (future, pays):
+        _deliver(part, src, F.lit(True))
+        st.payment_revenue_stream(spark, src, state)
+    assert _rows(st.read_payment_revenue(spark, state)) == _rows(reconciliation.revenue_and_refunds(pays.unionByName(future)))
