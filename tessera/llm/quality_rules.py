@@ -141,13 +141,13 @@ def fit_rules(ballots: DataFrame, names: list[str], good_share: float = 0.8, rou
     columns = {n: F.col(n) for n in names}
     model = RuleModel(good_share, dict.fromkeys(names, MIN_RIGHT_ON_GOOD), dict.fromkeys(names, 0.3))
     for _ in range(rounds):
-        p = model.probability(columns)
+        p, weighed = F.col("_good"), patterns.withColumn("_good", model.probability(columns))
         good, bad = p * F.col("_rows"), (1 - p) * F.col("_rows")
         total = lambda what, when=F.lit(True): F.coalesce(F.sum(F.when(when, what)), F.lit(0.0))
         sums = {"good": total(good), "bad": total(bad)}
         for n, v in columns.items():
             sums |= {f"{n}_good": total(good, v.isNotNull()), f"{n}_good_1": total(good, v == 1), f"{n}_bad": total(bad, v.isNotNull()), f"{n}_bad_0": total(bad, v == 0)}
-        s = patterns.agg(*(c.alias(k) for k, c in sums.items())).first()
+        s = weighed.agg(*(c.alias(k) for k, c in sums.items())).first()
         rate = lambda right, all_, least: min(0.999, max(least, (s[right] + 1) / (s[all_] + 2)))
         fitted = RuleModel(
             min(0.99, max(0.01, (s["good"] + 4) / (s["good"] + s["bad"] + 5))),
