@@ -105,7 +105,8 @@ def size_log(total: np.ndarray | float, distinct: np.ndarray | float) -> np.ndar
 def build_vocabulary(counts: DataFrame, known: int = KNOWN_WORDS) -> Vocabulary:
     """The most frequent words, and classes that divide their occurrences evenly."""
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    top = counts.orderBy(F.desc("n"), "word").limit(known).toPandas()
+    # Stored first: a collected top list would send one list per task to the driver.
+    top = store_table(counts.orderBy(F.desc("n"), "word").limit(known)).orderBy(F.desc("n"), "word").toPandas()
     words, n = [bytes(w) for w in top["word"]], top["n"].to_numpy(np.int64)
     first = beginnings(words)
     order = np.argsort(first, kind="stable")
