@@ -1,7 +1,7 @@
 """Column standardisers for text fields: whitespace, e-mail, phone, tax ID, names and keys.
 
-All functions map ``Column -> Column`` and use native Spark expressions only, so they stay inside
-whole-stage code generation and never call Python per row.
+All functions map ``Column -> Column`` and use native Spark expressions. Only accent removal hands
+values with characters outside the common Latin ranges to Python, in Arrow batches.
 """
 
 from __future__ import annotations
@@ -9,8 +9,14 @@ from __future__ import annotations
 import unicodedata
 from functools import lru_cache
 
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
+
+from tessera.functions.shipping import ship_by_value
+
+ship_by_value(__name__)
 
 # Unicode-aware whitespace at either end of a cell (tabs, line breaks, no-break spaces included).
 _EDGE_SPACE = r"(?U)^\s+|\s+$"
@@ -70,6 +76,20 @@ def title_case(c: Column) -> Column:
     return F.nullif(F.array_join(cased, ""), F.lit(""))
 
 
+# Characters whose decomposition is done natively; every other value goes to Python.
+_NATIVE_RANGES = [(0x00A0, 0x024F), (0x1E00, 0x1EFF), (0x2000, 0x206F), (0xFB00, 0xFB06)]
+_BEYOND_NATIVE = "[^\\x00-\\x{9F}" + "".join(f"\\x{{{lo:X}}}-\\x{{{hi:X}}}" for lo, hi in _NATIVE_RANGES) + "]"
+
+
+def _without_marks(text: str) -> str:
+    return "".join(x for x in unicodedata.normalize("NFKD", text) if not unicodedata.combining(x))
+
+
+@F.pandas_udf(StringType())
+def _decompose(values: pd.Series) -> pd.Series:
+    return values.map(lambda v: _without_marks(v) if isinstance(v, str) else None)
+
+
 @lru_cache(maxsize=1)
 def _decomposition_tables() -> tuple[str, str, tuple[tuple[str, str], ...]]:
     """Compatibility decomposition without combining marks, derived from ``unicodedata``.
@@ -78,12 +98,11 @@ def _decomposition_tables() -> tuple[str, str, tuple[tuple[str, str], ...]]:
     punctuation spaces and Latin ligatures. Single-character results feed ``translate``;
     longer ones become literal replacements.
     """
-    ranges = [(0x00A0, 0x024F), (0x1E00, 0x1EFF), (0x2000, 0x206F), (0xFB00, 0xFB06)]
     src, dst, multi = [], [], []
-    for lo, hi in ranges:
+    for lo, hi in _NATIVE_RANGES:
         for cp in range(lo, hi + 1):
             ch = chr(cp)
-            base = "".join(x for x in unicodedata.normalize("NFKD", ch) if not unicodedata.combining(x))
+            base = _without_marks(ch)
             if base == ch:
                 continue
             if len(base) == 1:
@@ -100,7 +119,8 @@ def strip_accents(c: Column) -> Column:
     out = F.translate(c, src, dst)
     for ch, base in multi:
         out = F.replace(out, F.lit(ch), F.lit(base))
-    return F.regexp_replace(out, r"\p{Mn}+", "")
+    rare = c.rlike(_BEYOND_NATIVE)
+    return F.when(rare, _decompose(F.when(rare, c))).otherwise(out)
 
 
 def collapse_spaces(c: Column) -> Column:
