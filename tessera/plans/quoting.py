@@ -151,9 +151,8 @@ def quote_totals(priced: DataFrame, quotes: DataFrame) -> DataFrame:
 
     Lines are summed per quote (one row per quote) before they meet the headers.
     """
-    margins = line_margins(priced, quotes).select("quote_id", "line_no", "cost")
     sums = (
-        priced.join(margins, ["quote_id", "line_no"])
+        _line_value_and_cost(priced, quotes)
         .groupBy("quote_id")
         .agg(F.sum("one_off").alias("upfront"), F.sum("monthly").alias("monthly"), F.sum("cost").alias("cost"))
     )
