@@ -144,6 +144,18 @@ def test_language_model_beats_word_counts(spark):
     assert got.n_tokens[60] == 1
 
 
+def test_language_model_learns_from_two_words_together():
+    # Made up for the test: the third word follows from the two before it, and from neither alone.
+    pairs = np.random.default_rng(4).integers(0, 2, (4000, 2))
+    first = language_model.beginnings([w for a, b in pairs for w in (b"m%d" % a, b"n%d" % b, b"az"[a ^ b :][:1])])
+    features, classes = language_model.context_features([first])[:, 2::3], pairs[:, 0] ^ pairs[:, 1]
+    learner = language_model.Learner(np.zeros((language_model.FEATURES + 1, language_model.CLASSES), np.float32))
+    for at in range(0, 3000, 100):
+        learner.learn(features[:, at : at + 100], classes[at : at + 100])
+    found = language_model.class_log_probabilities(learner.weights, features[:, 3000:])
+    assert (found.argmax(axis=1) == classes[3000:]).mean() > 0.95
+
+
 def test_main_text_of_pages(spark):
     # Pages made up for the test.
     page = "<nav><a href=x>Home</a></nav><div class='cookie-banner'><p>We use cookies.</p></div><article><h1>A &amp; B</h1><p>{}<p>Second.</article><aside><p>Related.</p></aside>"
