@@ -2,13 +2,18 @@
 
 Words are counted over all training texts. In the order of their spelling they are divided into
 classes of similar weight, so that a class holds words that begin alike. The probability of a word
-is that of its class in its context, times its share of the class by count. The first factor is a
-softmax over hashed features of the context: the word before, the one before that (a skip feature)
-and the two together. Tasks train it side by side by stochastic gradient steps over all training
-texts, and their weights are averaged, feature by feature.
+is that of its class in its context, times that of the word within its class in the same context.
+A class has too many words for one sum, so the word is found in two steps: first a group of words
+of similar frequency, then the word in it. Each step is a softmax over hashed features of the
+context: the word before, the one before that (a skip feature) and the two together. Without
+features a step gives the shares by count, and the weights say how a context departs from them.
+Words too rare to have weights are one group of their class and share its probability by count.
+
+Tasks train the weights side by side by stochastic gradient steps over all training texts, and
+their weights are averaged, feature by feature.
 
 Tasks know the counts of a bounded number of frequent words. The other words of a text are few and
-get their counts by a join, so no table that grows with the corpus is sent to the tasks.
+get their counts by a join, so the list of all words is never sent to the tasks.
 
 Edge cases: a missing text counts as empty; every text has an end token, so an empty one has one.
 A word without a training count has the probability of an unseen word. Rows with missing or
@@ -19,13 +24,13 @@ every word is unseen.
 from __future__ import annotations
 
 import math
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,68 +38,89 @@ from tessera.context import store_table
 from tessera.llm.common import in_fold, whole_text
 from tessera.sources import load
 
-END = b""
-#: Words known by number, their classes, and rows of the feature table.
-KNOWN_WORDS, CLASSES, FEATURES = 200_000, 64, 1 << 14
+#: Words known by number, and rows of the feature table.
+KNOWN_WORDS, FEATURES = 200_000, 1 << 14
+#: Outcomes of each step: classes, groups of a class (the last one for rare words), words of a group.
+CLASSES = 64
 #: Tasks that train side by side at most, and words per gradient step.
-LEARNERS, BATCH = 512, 4096
-#: Words that a counting task holds before it hands on its counts.
-HELD_WORDS = 500_000
+LEARNERS, BATCH = 512, 1024
+#: Bytes of text that are divided into words together.
+TOGETHER = 4 << 20
+#: Log share of an outcome that a step does not have.
+NEVER = -1e4
+
+
+def portions(batches: Iterator[pa.RecordBatch], size: int = TOGETHER) -> Iterator[pa.RecordBatch]:
+    """The batches in slices of about ``size`` bytes of text (the last column)."""
+    for batch in batches:
+        if batch.num_rows:
+            part = np.cumsum(pc.binary_length(batch.column(batch.num_columns - 1)).to_numpy()) // size
+            starts = np.flatnonzero(np.diff(part, prepend=-1)).tolist()
+            starts[0] = 0
+            for a, b in zip(starts, [*starts[1:], batch.num_rows], strict=True):
+                yield batch.slice(a, b - a)
 
 
-def tokens(text: bytes) -> list[bytes]:
-    """Lower-cased words of a text and one end token."""
-    return [*text.lower().split(), END]
+def tokens(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """Lower-cased words of all texts one after another, with an empty one as end token after each
+    text; and the number of tokens of each text."""
+    texts = pc.ascii_trim_whitespace(pc.ascii_lower(texts))
+    # A blank at the end leaves an empty word behind it; an empty text is one already.
+    words = pc.ascii_split_whitespace(pc.binary_join_element_wise(texts, pc.if_else(pc.equal(texts, ""), "", " "), ""))
+    return words.flatten().dictionary_encode(), pc.list_value_length(words).to_numpy().astype(np.int64)
 
 
 def count_words(docs: DataFrame, text: str = "text") -> DataFrame:
     """``word`` and ``n`` over all texts; tasks add up their own texts before anything is shuffled."""
-    rows = docs.select(whole_text(text).cast("binary").alias("text"))
 
     def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: Counter[bytes] = Counter()
-        as_batch = lambda: pa.RecordBatch.from_arrays([pa.array(held.keys(), pa.binary()), pa.array(held.values(), pa.int64())], ["word", "n"])
-        for batch in batches:
-            for value in batch.column(0):
-                held.update(tokens(value.as_py()))
-                if len(held) > HELD_WORDS:
-                    yield as_batch()
-                    held.clear()
-        yield as_batch()
+        for part in portions(batches, 8 * TOGETHER):
+            words, _ = tokens(part.column(0))
+            n = np.bincount(words.indices.to_numpy(), minlength=len(words.dictionary))
+            yield pa.RecordBatch.from_arrays([words.dictionary, pa.array(n, pa.int64())], ["word", "n"])
 
-    return rows.mapInArrow(counts, "word binary, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
+    return docs.select(whole_text(text)).mapInArrow(counts, "word string, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def beginnings(words: list[bytes]) -> np.ndarray:
+def beginnings(words: pa.Array) -> np.ndarray:
     """The first eight bytes of each word as a number that sorts like the words."""
-    return np.array(words, "S8").astype("S8").view(">u8").astype(np.uint64)
+    lengths = pc.binary_length(words).to_numpy()
+    starts = np.cumsum(lengths, dtype=np.int64) - lengths
+    data = np.frombuffer(pc.binary_join(pa.ListArray.from_arrays([0, len(words)], words), "")[0].as_buffer().to_pybytes() + bytes(8), np.uint8)
+    first = np.lib.stride_tricks.sliding_window_view(data, 8)[starts].view(">u8")[:, 0].astype(np.uint64)
+    beyond = (8 * (8 - np.minimum(lengths, 8))).astype(np.uint64)
+    return np.where(lengths > 0, first >> beyond << beyond, 0).astype(np.uint64)
 
 
 @dataclass
 class Vocabulary:
-    """Frequent words with their counts, totals of all training words, and the classes: where each
-    begins in the order of spelling, and the log of its size."""
+    """Frequent words (most frequent first) with their counts, totals of all training words, where
+    each class begins in the order of spelling, and the steps to a word.
 
-    words: list[bytes]
+    Step 0 chooses the class, step ``1 + class`` the group, and ``1 + CLASSES + class * CLASSES +
+    group`` the word. ``priors`` holds the log share by count of each outcome of each step,
+    ``places`` the place of each frequent word in its class, and ``rare_log`` the log10 of the
+    smoothed count of each class's rare words.
+    """
+
+    words: pa.Array
     counts: np.ndarray
     total: int
     distinct: int
     bounds: np.ndarray
-    class_log: np.ndarray
-    number: dict[bytes, int] | None = None
-
-    def __getstate__(self) -> dict:
-        return self.__dict__ | {"number": None}
+    places: np.ndarray
+    priors: np.ndarray
+    rare_log: np.ndarray
 
-    def numbers(self, words: list[bytes]) -> np.ndarray:
-        """Number of each word, from 1 on; 0 for words outside the frequent ones."""
-        if self.number is None:
-            self.number = dict(zip(self.words, range(1, len(self.words) + 1), strict=True))
-        get = self.number.get
-        return np.array([get(w, 0) for w in words], np.int64)
-
-    def classes(self, first: np.ndarray) -> np.ndarray:
-        return np.searchsorted(self.bounds, first, side="right")
+    def paths(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Per word its number (from 0 on; -1 outside the frequent ones), and its steps and their
+        outcomes, one row for each kind of step. A step of -1 is not taken."""
+        numbers = pc.fill_null(pc.index_in(words, self.words), -1).to_numpy().astype(np.int64)
+        own = np.searchsorted(self.bounds, beginnings(words), side="right")
+        place = np.where(numbers < 0, CLASSES * CLASSES, np.append(self.places, 0)[numbers])
+        group = np.minimum(place // CLASSES, CLASSES - 1)
+        last = np.where(group < CLASSES - 1, 1 + CLASSES + own * CLASSES + group, -1)
+        return numbers, np.stack([np.zeros_like(own), 1 + own, last]), np.stack([own, group, place % CLASSES])
 
 
 def size_log(total: np.ndarray | float, distinct: np.ndarray | float) -> np.ndarray:
@@ -107,7 +133,7 @@ def build_vocabulary(counts: DataFrame, known: int = KNOWN_WORDS) -> Vocabulary:
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     # Stored first: a collected top list would send one list per task to the driver.
     top = store_table(counts.orderBy(F.desc("n"), "word").limit(known)).orderBy(F.desc("n"), "word").toPandas()
-    words, n = [bytes(w) for w in top["word"]], top["n"].to_numpy(np.int64)
+    words, n = pa.array(top["word"], pa.string()), top["n"].to_numpy(np.int64)
     first = beginnings(words)
     order = np.argsort(first, kind="stable")
     weight = np.cumsum(n[order])
@@ -117,35 +143,80 @@ def build_vocabulary(counts: DataFrame, known: int = KNOWN_WORDS) -> Vocabulary:
     def sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                own = np.searchsorted(bounds, beginnings(batch.column(0).to_pylist()), side="right")
+                own = np.searchsorted(bounds, beginnings(batch.column(0)), side="right")
                 n, v = np.bincount(own, batch.column(1).to_numpy(), CLASSES), np.bincount(own, minlength=CLASSES)
                 yield pa.RecordBatch.from_arrays([pa.array(range(CLASSES), pa.int32()), pa.array(n, pa.float64()), pa.array(v, pa.float64())], ["class", "n", "v"])
 
     found = counts.select("word", "n").mapInArrow(sizes, "class int, n double, v double").groupBy("class").agg(F.sum("n"), F.sum("v"))
-    class_total, class_distinct = np.zeros(CLASSES), np.zeros(CLASSES)
+    mass = np.where(np.arange(CLASSES) <= len(bounds), 0.5, 0.0)
     for k, n_k, v_k in found.collect():
-        class_total[k], class_distinct[k] = n_k, v_k
-    return Vocabulary(words, np.concatenate([[0], n]), total, distinct, bounds, size_log(class_total, class_distinct))
-
-
-def context_features(texts: list[np.ndarray]) -> np.ndarray:
-    """Rows of the feature table for each word of each text (as ``beginnings``), one per kind."""
-    edge = np.ones(2, np.uint64)
-    padded = [np.concatenate([edge, x]) for x in texts]
-    before = np.concatenate([x[1:-1] for x in padded])
-    skipped = np.concatenate([x[:-2] for x in padded])
-    a, b, m = before, skipped, np.uint64(0x9E3779B97F4A7C15)
-    mixed = [a * m, (b ^ np.uint64(0x5BD1E995)) * m, (a * m ^ (b >> np.uint64(7))) * np.uint64(0xBF58476D1CE4E5B9)]
-    return np.stack([((x ^ (x >> np.uint64(31))) * m >> np.uint64(40)).astype(np.int64) % FEATURES for x in mixed])
-
-
-def class_log_probabilities(weights: np.ndarray, features: np.ndarray) -> np.ndarray:
-    """Log probability of every class in each context; the last row of ``weights`` is the bias."""
-    scores = weights[features[0]] + weights[-1]
-    for rows in features[1:]:
-        scores += weights[rows]
-    scores -= scores.max(axis=1, keepdims=True)
-    return scores - np.log(np.exp(scores).sum(axis=1, keepdims=True))
+        mass[k] += n_k + 0.5 * v_k
+    own = np.searchsorted(bounds, first, side="right")
+    places = pd.Series(own).groupby(own).cumcount().to_numpy(np.int64)
+    leaf = places < CLASSES * (CLASSES - 1)
+    in_group = np.bincount((own * CLASSES**2 + places)[leaf], n[leaf] + 0.5, CLASSES**3).reshape(CLASSES, CLASSES, CLASSES)
+    groups = in_group.sum(axis=2)
+    groups[:, -1] = mass - groups.sum(axis=1)
+    weights = np.concatenate([mass[None], groups, in_group.reshape(-1, CLASSES)])
+    shares = weights / np.maximum(weights.sum(axis=1, keepdims=True), 0.5)
+    priors = np.where(weights > 0, np.log(np.maximum(shares, 1e-30)), NEVER).astype(np.float32)
+    return Vocabulary(words, n, total, distinct, bounds, places, priors, np.log10(np.maximum(groups[:, -1], 0.5)))
+
+
+def contexts(words: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Hashes of the context of each token, one row per kind; ``words`` are the tokens' own hashes."""
+    m, starts = np.uint64(0x9E3779B97F4A7C15), np.cumsum(lengths) - lengths
+    before, skipped = np.roll(words, 1), np.roll(words, 2)
+    before[starts] = skipped[starts] = 1
+    skipped[starts[lengths > 1] + 1] = 1
+    a, b = before * m, (skipped ^ np.uint64(0x5BD1E995)) * m
+    return np.stack([a, b, (a ^ (skipped >> np.uint64(7))) * np.uint64(0xBF58476D1CE4E5B9)])
+
+
+def feature_rows(context: np.ndarray, steps: np.ndarray, features: int) -> np.ndarray:
+    """Rows of the feature table for each context at its step."""
+    m = np.uint64(0x9E3779B97F4A7C15)
+    x = (context ^ (context >> np.uint64(31)) ^ (steps.astype(np.uint64) << np.uint64(20))) * m
+    return ((x ^ (x >> np.uint64(29))) * m >> np.uint64(32)).astype(np.int64) % features
+
+
+def softmax(weights: np.ndarray, rows: np.ndarray, priors: np.ndarray, outcomes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Log probability of the outcome of each step, and the probabilities of all outcomes, from the
+    step's features and its log shares by count."""
+    scores = priors + weights[rows[0]]
+    for own in rows[1:]:
+        scores += weights.take(own, axis=0)
+    ones = np.ones(CLASSES, np.float32)
+    with np.errstate(over="ignore", invalid="ignore"):
+        chances = np.exp(scores)
+        total = chances @ ones
+    if not (total.min(initial=1) > 1e-30 and total.max(initial=1) < 1e30):
+        scores -= scores.max(axis=1, keepdims=True)
+        chances = np.exp(scores)
+        total = chances @ ones
+    chances *= (1 / total)[:, None]
+    return scores[np.arange(len(outcomes)), outcomes] - np.log(total), chances
+
+
+def add_up(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct rows, how often each occurs, and the sum of its values; pairs of equal rows are
+    added until none is left. ``values`` is overwritten."""
+    order = np.argsort(rows)
+    rows = rows[order]
+    starts = np.flatnonzero(np.diff(rows, prepend=-1))
+    times = np.diff(starts, append=len(rows))
+    first = order[starts]
+    if len(starts) < len(rows):
+        many = times > 1
+        at, left = order[np.repeat(many, times)], times[many]
+        while len(at):
+            place = np.arange(len(at)) - np.repeat(np.cumsum(left) - left, left)
+            odd = np.flatnonzero(place & 1)
+            values[at[odd - 1]] += values[at[odd]]
+            left = (left + 1) // 2
+            at = at[place & 1 == 0][np.repeat(left > 1, left)]
+            left = left[left > 1]
+    return rows[starts], times, values[first]
 
 
 class Learner:
@@ -156,19 +227,42 @@ class Learner:
         self.seen = np.zeros(len(weights), np.float32)
         self.steps = np.full(len(weights), 1e-3, np.float32)
 
-    def learn(self, features: np.ndarray, classes: np.ndarray) -> None:
-        error = -np.exp(class_log_probabilities(self.weights, features))
-        error[np.arange(len(classes)), classes] += 1
-        for rows in features:
-            order = np.argsort(rows, kind="stable")
-            starts = np.flatnonzero(np.diff(rows[order], prepend=-1))
-            self._add(rows[order][starts], np.add.reduceat(error[order], starts), np.diff(starts, append=len(rows)))
-        self._add(np.array([len(self.weights) - 1]), error.sum(axis=0, keepdims=True), np.array([len(classes)]))
+    def learn(self, features: np.ndarray, priors: np.ndarray, outcomes: np.ndarray) -> None:
+        _, error = softmax(self.weights, features, priors, outcomes)
+        np.negative(error, out=error)
+        error[np.arange(len(outcomes)), outcomes] += 1
+        for own in features:
+            rows, times, slope = add_up(own, error.copy())
+            self.seen[rows] += times
+            steps = self.steps[rows] + np.einsum("ij,ij->i", slope, slope) / CLASSES
+            self.steps[rows] = steps
+            slope *= (0.5 / np.sqrt(steps))[:, None]
+            self.weights[rows] += slope
+
+
+def walk(texts: pa.Array, known: Vocabulary, features: int) -> tuple:
+    """The tokens of all texts, their number per text, ``known.paths`` of the distinct words, and a
+    generator of (first token, tokens, feature rows, priors, outcomes) over the steps to all tokens."""
+    words, lengths = tokens(texts)
+    index = words.indices.to_numpy()
+    paths = _, steps, outcomes = known.paths(words.dictionary)
+    context = contexts(word_hashes(words.dictionary)[index], lengths)
 
-    def _add(self, rows: np.ndarray, slope: np.ndarray, times: np.ndarray) -> None:
-        self.seen[rows] += times
-        self.steps[rows] += (slope * slope).mean(axis=1)
-        self.weights[rows] += 0.5 * slope / np.sqrt(self.steps[rows])[:, None]
+    def parts() -> Iterator[tuple]:
+        for at in range(0, len(index), BATCH):
+            own = index[at : at + BATCH]
+            taken = steps[:, own]
+            kind, token = np.nonzero(taken >= 0)
+            step = taken[kind, token]
+            rows = feature_rows(context[:, at + token], step, features)
+            yield at, token, rows, known.priors[step], outcomes[kind, own[token]]
+
+    return words, lengths, paths, parts()
+
+
+def word_hashes(words: pa.Array) -> np.ndarray:
+    """A number for each word as part of a context."""
+    return beginnings(words)
 
 
 def train_weights(docs: DataFrame, vocabulary: Vocabulary, rounds: int = 1, text: str = "text") -> np.ndarray:
@@ -180,35 +274,22 @@ def train_weights(docs: DataFrame, vocabulary: Vocabulary, rounds: int = 1, text
     """
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast(vocabulary)
-    weights = np.zeros((FEATURES + 1, CLASSES), np.float32)
-    rows = docs.select(whole_text(text).cast("binary").alias("text"))
-    size = FEATURES // 32
+    features, learners = FEATURES, LEARNERS
+    weights = np.zeros((features, CLASSES), np.float32)
+    rows = docs.select(whole_text(text))
+    size = features // 32
     for _ in range(rounds):
         start = spark.sparkContext.broadcast(weights)
 
         def learn(batches: Iterator[pa.RecordBatch], start=start) -> Iterator[pa.RecordBatch]:
             known, learner = shared.value, Learner(start.value)
-            held, count = [], 0
-
-            def step() -> None:
-                features, classes = context_features(held), known.classes(np.concatenate(held))
-                for at in range(0, len(classes), BATCH):
-                    learner.learn(features[:, at : at + BATCH], classes[at : at + BATCH])
-                held.clear()
-
-            for batch in batches:
-                for value in batch.column(0):
-                    held.append(beginnings(tokens(value.as_py())))
-                    count += len(held[-1])
-                    if count >= BATCH:
-                        step()
-                        count = 0
-            if held:
-                step()
-            if learner.seen[-1]:
-                blocks = range(0, FEATURES + 1, size)
-                data = [[x[b : b + size].astype(np.float32).tobytes() for b in blocks] for x in (learner.weights, learner.seen)]
-                yield pa.RecordBatch.from_arrays([pa.array(list(blocks), pa.int32()), *(pa.array(x, pa.binary()) for x in data)], ["block", "weights", "seen"])
+            for part in portions(batches):
+                for _, _, *step in walk(part.column(0), known, features)[-1]:
+                    learner.learn(*step)
+            if learner.seen.any():
+                for b in range(0, features, size):
+                    data = [pa.array([x[b : b + size].tobytes()], pa.binary()) for x in (learner.weights, learner.seen)]
+                    yield pa.RecordBatch.from_arrays([pa.array([b], pa.int32()), *data], ["block", "weights", "seen"])
 
         def average(part: pd.DataFrame) -> pd.DataFrame:
             total, seen = 0, 0
@@ -217,7 +298,7 @@ def train_weights(docs: DataFrame, vocabulary: Vocabulary, rounds: int = 1, text
                 total, seen = total + np.frombuffer(w, np.float32).reshape(-1, CLASSES) * n[:, None], seen + n
             return pd.DataFrame({"block": part["block"][:1], "weights": [(total / np.maximum(seen, 1)[:, None]).astype(np.float32).tobytes()]})
 
-        found = rows.coalesce(LEARNERS).mapInArrow(learn, "block int, weights binary, seen binary")
+        found = rows.coalesce(learners).mapInArrow(learn, "block int, weights binary, seen binary")
         for block, data in found.groupBy("block").applyInPandas(average, "block int, weights binary").toLocalIterator():
             weights[block : block + size] = np.frombuffer(data, np.float32).reshape(-1, CLASSES)
     return weights
@@ -227,36 +308,34 @@ def score_texts(docs: DataFrame, counts: DataFrame, vocabulary: Vocabulary, weig
     """Per row its id, ``n_tokens``, ``n_known`` (words with a training count), ``base_score`` (by
     word counts alone) and ``score`` (by the model), both as log10 of the text's probability."""
     shared = docs.sparkSession.sparkContext.broadcast((vocabulary, weights))
-    rows = docs.select(id_column, whole_text(text).cast("binary").alias("_text"))
+    rows = docs.select(id_column, whole_text(text).alias("_text"))
     names = [id_column, "n_tokens", "n_known", "base_score", "score", "others"]
 
     def known_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, table = shared.value
-        for batch in batches:
-            for at in range(0, batch.num_rows, 16):
-                part = batch.slice(at, 16)
-                words = [tokens(t.as_py()) for t in part.column(1)]
-                numbers = [known.numbers(w) for w in words]
-                flat = np.concatenate(numbers)
-                first = np.split(beginnings([w for own in words for w in own]), np.cumsum([len(w) for w in words])[:-1])
-                features, classes = context_features(first), known.classes(np.concatenate(first))
-                chance = np.empty(len(flat))
-                for i in range(0, len(flat), BATCH):
-                    found = class_log_probabilities(table, features[:, i : i + BATCH])
-                    chance[i : i + BATCH] = found[np.arange(len(found)), classes[i : i + BATCH]]
-                starts = np.concatenate([[0], np.cumsum([len(x) for x in numbers])[:-1]])
-                sums = lambda x, starts=starts: np.add.reduceat(x, starts)
-                count_log = np.where(flat > 0, np.log10(known.counts[flat] + 0.5), 0.0)
-                columns = [
-                    pa.array([len(x) for x in numbers], pa.int64()),
-                    pa.array(sums((flat > 0).astype(np.int64))),
-                    pa.array(sums(count_log - size_log(known.total, known.distinct))),
-                    pa.array(sums(chance / math.log(10) + count_log - known.class_log[classes])),
-                    pa.array([[w for w, i in zip(own, x.tolist(), strict=True) if not i] for own, x in zip(words, numbers, strict=True)], pa.list_(pa.binary())),
-                ]
-                yield pa.RecordBatch.from_arrays([part.column(0), *columns], names)
-
-    schema = f"`{id_column}` {rows.schema[0].dataType.simpleString()}, n_tokens bigint, n_known bigint, base_score double, score double, others array<binary>"
+        base, rare_log = size_log(known.total, known.distinct), known.rare_log
+        for part in portions(batches):
+            words, lengths, (numbers, (_, own, last), _), steps = walk(part.column(1), known, len(table))
+            index, chance = words.indices.to_numpy(), np.zeros(lengths.sum())
+            for at, token, features, priors, outcomes in steps:
+                found, _ = softmax(table, features, priors, outcomes)
+                chance[at : at + BATCH] += np.bincount(token, found, min(BATCH, len(chance) - at))
+            count_log = np.where(numbers >= 0, np.log10(np.append(known.counts, 0)[numbers] + 0.5), 0.0)
+            by_count = np.where(last < 0, count_log - rare_log[own - 1], 0.0)
+            starts = np.cumsum(lengths) - lengths
+            sums = lambda x, index=index, starts=starts: np.add.reduceat(x[index], starts)
+            other = np.flatnonzero(numbers[index] < 0)
+            ends = np.searchsorted(other, np.append(starts, len(index)))
+            columns = [
+                pa.array(lengths),
+                pa.array(sums((numbers >= 0).astype(np.int64))),
+                pa.array(sums(count_log - base)),
+                pa.array(np.add.reduceat(chance, starts) / math.log(10) + sums(by_count)),
+                pa.ListArray.from_arrays(pa.array(ends, pa.int32()), words.dictionary.take(pa.array(index[other]))),
+            ]
+            yield pa.RecordBatch.from_arrays([part.column(0), *columns], names)
+
+    schema = f"`{id_column}` {rows.schema[0].dataType.simpleString()}, n_tokens bigint, n_known bigint, base_score double, score double, others array<string>"
     partial = store_table(rows.mapInArrow(known_part, schema).withColumn("_row", F.monotonically_increasing_id()))
     others = partial.select("_row", F.explode("others").alias("word")).groupBy("_row", "word").agg(F.count(F.lit(1)).alias("times"))
     n = F.coalesce("n", F.lit(0))

@@ -7,6 +7,7 @@ import hashlib
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -144,16 +145,43 @@ def test_language_model_beats_word_counts(spark):
     assert got.n_tokens[60] == 1
 
 
-def test_language_model_learns_from_two_words_together():
+def _language_model(spark, texts, **options):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    counts = language_model.count_words(docs)
+    return docs, counts, language_model.build_vocabulary(counts, **options)
+
+
+def test_language_model_learns_from_two_words_together(spark):
     # Made up for the test: the third word follows from the two before it, and from neither alone.
     pairs = np.random.default_rng(4).integers(0, 2, (4000, 2))
-    first = language_model.beginnings([w for a, b in pairs for w in (b"m%d" % a, b"n%d" % b, b"az"[a ^ b :][:1])])
-    features, classes = language_model.context_features([first])[:, 2::3], pairs[:, 0] ^ pairs[:, 1]
-    learner = language_model.Learner(np.zeros((language_model.FEATURES + 1, language_model.CLASSES), np.float32))
-    for at in range(0, 3000, 100):
-        learner.learn(features[:, at : at + 100], classes[at : at + 100])
-    found = language_model.class_log_probabilities(learner.weights, features[:, 3000:])
-    assert (found.argmax(axis=1) == classes[3000:]).mean() > 0.95
+    text = " ".join(f"m{a} n{b} {'az'[a ^ b]}" for a, b in pairs)
+    _, _, known = _language_model(spark, [text])
+    learner = language_model.Learner(np.zeros((1 << 14, language_model.CLASSES), np.float32))
+    right = []
+    for at, token, rows, priors, outcomes in language_model.walk(pa.array([text]), known, 1 << 14)[-1]:
+        third = (at + token) % 3 == 2
+        right.append(language_model.softmax(learner.weights, rows, priors, outcomes)[0][third] > np.log(0.5))
+        learner.learn(rows, priors, outcomes)
+    assert np.concatenate(right[6:]).mean() > 0.95
+
+
+def test_language_model_tells_words_of_a_class_apart(spark):
+    # Made up for the test: words that share their first eight bytes, so their class too, each after a word of its own.
+    docs, counts, known = _language_model(spark, [" ".join(f"x{i % 10} beginning{i % 10}" for i in range(20_000))])
+    got = language_model.score_texts(docs, counts, known, language_model.train_weights(docs, known)).first()
+    assert got.score > 0.5 * got.base_score
+
+
+def test_language_model_chances_add_up_to_one(spark):
+    words = [f"{c}{i}" for c in "abcdefgh" for i in range(9)]
+    docs, counts, known = _language_model(spark, [" ".join(words[: n + 1]) for n in range(len(words))], known=60)
+    single = spark.createDataFrame([(w,) for w in ["", *words]], "text string").withColumn("doc_id", F.col("text"))
+    weights = np.zeros((64, language_model.CLASSES), np.float32)
+    got = {r.doc_id: r.score for r in language_model.score_texts(single, counts, known, weights).collect()}
+    # Without weights, each word has its share by count; one unseen word per class takes the rest.
+    size = 0.5 * (len(known.bounds) + 1) + known.total + 0.5 * known.distinct
+    plain = {r.word: np.log10((r.n + 0.5) / size) for r in counts.collect()}
+    assert all(got[w] == pytest.approx(plain[w] + plain[""], abs=1e-4) for w in words)
 
 
 def test_main_text_of_pages(spark):
