@@ -38,12 +38,15 @@ from tessera.context import store_table
 from tessera.llm.common import in_fold, whole_text
 from tessera.sources import load
 
-#: Words known by number, and rows of the feature table.
-KNOWN_WORDS, FEATURES = 200_000, 1 << 14
+#: Words known by number.
+KNOWN_WORDS = 200_000
+#: Distinct training words for each row of the feature table at most, and the least number of rows.
+WORDS_PER_ROW, LEAST_ROWS = 8, 1 << 14
 #: Outcomes of each step: classes, groups of a class (the last one for rare words), words of a group.
 CLASSES = 64
-#: Tasks that train side by side at most, and words per gradient step.
-LEARNERS, BATCH = 512, 1024
+#: Tasks that train side by side at most, tokens that each has for a row of the table at least, and
+#: tokens per gradient step.
+LEARNERS, TOKENS_PER_ROW, BATCH = 512, 16, 1024
 #: Bytes of text that are divided into words together.
 TOGETHER = 4 << 20
 #: Log share of an outcome that a step does not have.
@@ -223,7 +226,7 @@ class Learner:
     """Weights of one task, trained by gradient steps that shrink as a feature is seen more."""
 
     def __init__(self, weights: np.ndarray):
-        self.weights = weights.copy()
+        self.weights = weights
         self.seen = np.zeros(len(weights), np.float32)
         self.steps = np.full(len(weights), 1e-3, np.float32)
 
@@ -261,41 +264,49 @@ def walk(texts: pa.Array, known: Vocabulary, features: int) -> tuple:
 
 
 def word_hashes(words: pa.Array) -> np.ndarray:
-    """A number for each word as part of a context."""
-    return beginnings(words)
+    """A hash of each whole word, for the contexts it is part of."""
+    return pd.util.hash_array(words.to_numpy(zero_copy_only=False), categorize=False)
+
+
+def table_rows(distinct: int) -> int:
+    """Rows of the feature table, a power of two that follows the number of distinct training words."""
+    return max(LEAST_ROWS, 1 << (-(-distinct // WORDS_PER_ROW) - 1).bit_length())
 
 
 def train_weights(docs: DataFrame, vocabulary: Vocabulary, rounds: int = 1, text: str = "text") -> np.ndarray:
     """Weights from gradient steps over all texts of ``docs``.
 
     Each learner returns its weights in blocks of features, and blocks are averaged in parallel,
-    each feature weighted by how often a learner saw it. At most ``LEARNERS`` tasks learn, so what
-    is averaged has a bound however large the corpus is.
+    each feature weighted by how often a learner saw it. The table grows with the vocabulary, and
+    every learner returns one; so there are only as many learners as have enough text to fill it,
+    and what is averaged stays in proportion to the corpus. Every task holds the whole table: 256
+    bytes for each of its rows.
     """
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast(vocabulary)
-    features, learners = FEATURES, LEARNERS
+    features = table_rows(vocabulary.distinct)
+    learners = min(LEARNERS, max(1, vocabulary.total // (TOKENS_PER_ROW * features)))
     weights = np.zeros((features, CLASSES), np.float32)
     rows = docs.select(whole_text(text))
     size = features // 32
-    for _ in range(rounds):
-        start = spark.sparkContext.broadcast(weights)
+    for turn in range(rounds):
+        start = spark.sparkContext.broadcast(weights) if turn else None
 
         def learn(batches: Iterator[pa.RecordBatch], start=start) -> Iterator[pa.RecordBatch]:
-            known, learner = shared.value, Learner(start.value)
+            known, learner = shared.value, Learner(start.value.copy() if start else np.zeros((features, CLASSES), np.float32))
             for part in portions(batches):
                 for _, _, *step in walk(part.column(0), known, features)[-1]:
                     learner.learn(*step)
             if learner.seen.any():
                 for b in range(0, features, size):
-                    data = [pa.array([x[b : b + size].tobytes()], pa.binary()) for x in (learner.weights, learner.seen)]
+                    data = [pa.array([x[b : b + size].astype(kind).tobytes()], pa.binary()) for x, kind in ((learner.weights, np.float16), (learner.seen, np.float32))]
                     yield pa.RecordBatch.from_arrays([pa.array([b], pa.int32()), *data], ["block", "weights", "seen"])
 
         def average(part: pd.DataFrame) -> pd.DataFrame:
             total, seen = 0, 0
             for w, n in zip(part["weights"], part["seen"], strict=True):
                 n = np.frombuffer(n, np.float32)
-                total, seen = total + np.frombuffer(w, np.float32).reshape(-1, CLASSES) * n[:, None], seen + n
+                total, seen = total + np.frombuffer(w, np.float16).reshape(-1, CLASSES) * n[:, None], seen + n
             return pd.DataFrame({"block": part["block"][:1], "weights": [(total / np.maximum(seen, 1)[:, None]).astype(np.float32).tobytes()]})
 
         found = rows.coalesce(learners).mapInArrow(learn, "block int, weights binary, seen binary")

@@ -172,6 +172,17 @@ def test_language_model_tells_words_of_a_class_apart(spark):
     assert got.score > 0.5 * got.base_score
 
 
+def test_language_model_tells_long_context_words_apart(spark):
+    # Made up for the test: words that share their first eight bytes, in a fixed order.
+    docs, counts, known = _language_model(spark, [" ".join(f"beginning{i % 10}" for i in range(40_000))])
+    got = language_model.score_texts(docs, counts, known, language_model.train_weights(docs, known)).first()
+    assert got.score > 0.5 * got.base_score
+
+
+def test_feature_table_follows_the_vocabulary():
+    assert [language_model.table_rows(n) for n in (0, 10**6, 10**7)] == [1 << 14, 1 << 17, 1 << 21]
+
+
 def test_language_model_chances_add_up_to_one(spark):
     words = [f"{c}{i}" for c in "abcdefgh" for i in range(9)]
     docs, counts, known = _language_model(spark, [" ".join(words[: n + 1]) for n in range(len(words))], known=60)
