@@ -227,28 +227,26 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, group_pieces: int = GROUP_
 
     The emptiest sequences of each group are opened again, and their pieces are packed together
     with those of the other groups, at the next ``level``; so the groups leave one part-filled
-    sequence in all, not one each. That also mends a single sequence too many, so groups evolve only
-    for more than one, and the last group, which has no next level, for any.
+    sequence in all, not one each. Every group with more sequences than its total length needs evolves.
     """
     names = pieces.columns
     count = pieces.count()
     groups = max(1, count // group_pieces)
     dealt = pieces.withColumn("_group", F.pmod(F.xxhash64(*names), F.lit(groups)))
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in dealt.schema)
+    full = 0.0 if level else 0.98
 
     def first_packing(part: pd.DataFrame) -> pd.DataFrame:
         part = part.sort_values(names, ignore_index=True)
         lengths, bins = part["length"].to_numpy(), []
         best_fit(lengths, falling(lengths, np.arange(len(part))), bins, [], capacity)
         part["_item"], part["_island"] = np.arange(len(part)), 0
-        return _with_bins(part, bins, capacity, 0.0 if level else 0.98)
+        return _with_bins(part, bins, capacity, full)
 
     packed = store_table(dealt.groupBy("_group").applyInPandas(first_packing, f"{schema}, _item bigint, _island int, _bin bigint, _extra bigint, _loose boolean"))
-    spare = 1 if groups > 1 else 0
-    open_groups = packed.filter(F.col("_extra") > spare)
+    open_groups = packed.filter("_extra > 0")
     if not open_groups.isEmpty():
-        closed = packed.filter(F.col("_extra") <= spare)
-        packed = closed.unionByName(_evolve_groups(open_groups, capacity))
+        packed = packed.filter("_extra <= 0").unionByName(_evolve_groups(open_groups, capacity, full))
 
     def place(part: pd.DataFrame) -> pd.DataFrame:
         part = part.sort_values(["_bin", "_item"], ignore_index=True)
@@ -265,7 +263,7 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, group_pieces: int = GROUP_
     return placed.unionByName(pack(store_table(packed.filter("_loose").select(names)), capacity, group_pieces, level + 1))
 
 
-def _evolve_groups(packed: DataFrame, capacity: int) -> DataFrame:
+def _evolve_groups(packed: DataFrame, capacity: int, full: float = 0.0) -> DataFrame:
     """Evolve the packings of groups on islands; per group the best one comes back."""
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in packed.schema)
     start = packed.withColumn("_island", F.explode(F.array(*(F.lit(i) for i in range(ISLANDS)))))
@@ -276,7 +274,7 @@ def _evolve_groups(packed: DataFrame, capacity: int) -> DataFrame:
         own, lengths = settlers[0].copy(), settlers[0]["length"].to_numpy()
         found = [_as_bins(p["_bin"]) for p in settlers]
         seed = [int(own["_group"][0]), int(own["_island"][0]), len(found), len(found[0])]
-        return _with_bins(own.drop(columns="_from"), evolve(lengths, found, capacity, seed), capacity)
+        return _with_bins(own.drop(columns="_from"), evolve(lengths, found, capacity, seed), capacity, full)
 
     for epoch in range(EPOCHS):
         current = store_table(current.groupBy("_group", "_island").applyInPandas(live, schema))

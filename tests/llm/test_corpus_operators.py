@@ -112,6 +112,21 @@ def test_evolution_improves_on_best_fit():
     assert len(evolved) <= len(bins) and sorted(i for b in evolved for i in b) == list(range(len(lengths)))
 
 
+def test_every_group_above_its_least_number_evolves(spark, monkeypatch):
+    rng = np.random.default_rng(0)
+    sizes = [int(x) for a, b in rng.integers(1050, 1600, (120, 2)) for x in (a, b, 4096 - a - b)]
+    pieces = spark.createDataFrame(list(enumerate(sizes)), "doc_id long, length long")
+    seen, evolve_groups = [], packing._evolve_groups
+
+    def evolved(packed, *options):
+        seen.append(packed.agg(F.countDistinct("_group"), F.min("_extra")).first())
+        return evolve_groups(packed, *options)
+
+    monkeypatch.setattr(packing, "_evolve_groups", evolved)
+    assert packing.pack(pieces, group_pieces=40).count() == len(sizes)
+    assert seen[0][0] > 1 and seen[0][1] == 1
+
+
 def test_shards_fit_their_limit(docs):
     many = docs.unionByName(docs.filter("doc_id = 3").crossJoin(docs.sparkSession.range(200)).drop("id"))
     shards = sharding.assign_shards(many, 5000).groupBy("shard").agg(F.sum(F.octet_length(F.coalesce("text", F.lit("")))).alias("bytes"), F.count("*").alias("n"))
