@@ -151,14 +151,25 @@ def describe(nodes: list[Node]) -> list[tuple[float, ...]]:
 
 
 def clear_cases(nodes: list[Node]) -> list[float]:
-    """Share of each node's text that plain rules count to the article."""
+    """Share of each node's text that plain rules count to the article.
+
+    Without an article element, long texts with few links count, and short ones (headings, brief
+    paragraphs, list items) if they stand in a part of the page that holds such a text directly or
+    is named like an article.
+    """
     inside = np.zeros(len(nodes))
     has_article = any(n.article & 1 for n in nodes)
     own_chars = [n.chars for n in nodes]
     for n in nodes[1:]:
         own_chars[n.parent] -= n.chars
+    few_links = [n.link_chars < 0.3 * n.chars for n in nodes]
+    around = [n.article_above > 0 for n in nodes]
+    for n, own, few in zip(nodes[1:], own_chars[1:], few_links[1:], strict=True):
+        around[n.parent] |= own >= 80 and few and n.side_above == 0
+    for i, n in enumerate(nodes[1:], 1):
+        around[i] |= around[n.parent]
     for i, (n, own) in enumerate(zip(nodes, own_chars, strict=True)):
-        prose = n.article_above > 0 if has_article else n.chars >= 80 and n.link_chars < 0.3 * n.chars
+        prose = n.article_above > 0 if has_article else few_links[i] and (n.chars >= 80 or around[i])
         inside[i] = own * (n.side_above == 0 and prose)
     for i in range(len(nodes) - 1, 0, -1):
         inside[nodes[i].parent] += inside[i]

@@ -218,6 +218,14 @@ def test_main_text_of_pages(spark):
     assert got[0] == f"A & B\n{PROSE.strip()}\nSecond." and got[30] == got[31] == ""
 
 
+def test_short_blocks_of_pages_without_article_element():
+    # A page made up for the test.
+    page = f"<body><div class=menu><p>Home</p></div><div><h2>The mill</h2><p>{PROSE * 2}</p><p>It is old.</p><ul><li>Wheel</li></ul></div><div><p>Imprint</p></div></body>"
+    nodes, texts = html_text.parse(page)
+    labels = html_text.clear_cases(nodes)
+    assert [text for at, text in texts if labels[at] > 0.5] == ["The mill", (PROSE * 2).strip(), "It is old.", "Wheel"]
+
+
 def test_empty_tables(docs):
     none = docs.limit(0)
     assert quality_rules.judge(none).count() == exact_dedup.find_copies(none).count() == simhash.find_near_copies(none).count() == 0
