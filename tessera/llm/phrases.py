@@ -34,7 +34,7 @@ from tessera.sources import load
 
 MIN_COUNT, MAX_WORDS, TOP = 100, 5, 2000
 #: Bits of the bitmap of frequent phrases (16 MB), and bytes of text that a task counts at a time.
-BITS, BLOCK_BYTES = 1 << 27, 1 << 25
+BITS, BLOCK_BYTES = 1 << 27, 1 << 23
 #: A phrase's words end at these characters.
 BREAKS = "[.,;:!?\n-\r]"
 #: Sizes counted in each pass over the texts.
@@ -42,21 +42,18 @@ PASSES = ((1,), (2,), tuple(range(3, MAX_WORDS + 1)))
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    held, size = [], 0
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows in runs of about ``BLOCK_BYTES`` of text; a longer text is a run of its own."""
     for batch in batches:
-        held.append(batch)
-        size += batch.nbytes
-        if size >= BLOCK_BYTES:
-            yield pa.Table.from_batches(held)
-            held, size = [], 0
-    if held:
-        yield pa.Table.from_batches(held)
+        ends = np.cumsum(pc.binary_length(batch.column("text")).to_numpy(), dtype=np.int64)
+        run = ends // BLOCK_BYTES
+        cuts = [0, *(np.flatnonzero(np.diff(run)) + 1).tolist(), len(ends)]
+        yield from (batch.slice(a, b - a) for a, b in zip(cuts, cuts[1:], strict=False) if b > a)
 
 
-def _words(block: pa.Table) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+def _words(block: pa.RecordBatch) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """All words of a block in order, with the number of the piece and of the row each stands in."""
-    texts = pc.ascii_lower(block.column("text").cast(pa.large_string())).combine_chunks()
+    texts = pc.ascii_lower(block.column("text"))
     pieces = pc.split_pattern_regex(texts, BREAKS)
     row = pc.list_parent_indices(pieces).to_numpy()
     split = pc.ascii_split_whitespace(pc.list_flatten(pieces))
@@ -66,7 +63,7 @@ def _words(block: pa.Table) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return words.filter(full), piece, row[piece]
 
 
-def count_block(block: pa.Table, sizes: tuple[int, ...], frequent: np.ndarray | None) -> Iterator[pa.RecordBatch]:
+def count_block(block: pa.RecordBatch, sizes: tuple[int, ...], frequent: np.ndarray | None) -> Iterator[pa.RecordBatch]:
     """``(lang, phrase, size, mark, n)`` for the phrases of a block that can be frequent.
 
     ``frequent`` is the bitmap of the frequent phrases one word shorter than the first of
@@ -76,12 +73,12 @@ def count_block(block: pa.Table, sizes: tuple[int, ...], frequent: np.ndarray |
     if not len(words):
         return
     coded = words.dictionary_encode()
-    langs = block.column("lang").combine_chunks().dictionary_encode()
+    langs = block.column("lang").dictionary_encode()
     ids, lang = coded.indices.to_numpy().astype(np.int64), langs.indices.to_numpy().astype(np.int64)[row]
     digest = lambda values: np.array([xxhash.xxh64_intdigest(v or "", 42) for v in values.to_pylist()], np.uint64)
     hashes = digest(coded.dictionary)[ids]
     code, mark = lang * len(coded.dictionary) + ids, digest(langs.dictionary)[lang]
-    at, shorter = np.arange(len(ids)), sizes[0] - 1
+    at, shorter, codes = np.arange(len(ids)), sizes[0] - 1, len(langs.dictionary) * len(coded.dictionary)
     run = np.ones(len(ids), bool)
     for size in range(1, sizes[-1] + 1):
         # ``at`` holds the places where a phrase of this size can start; ``code`` tells phrases apart.
@@ -93,7 +90,9 @@ def count_block(block: pa.Table, sizes: tuple[int, ...], frequent: np.ndarray |
             if size > shorter > 0:
                 going &= run[at] & run[end - shorter + 1]
             at, code, mark, end = at[going], code[going], mark[going], end[going]
-            code = np.unique(code, return_inverse=True)[1] * len(coded.dictionary) + ids[end]
+            if codes * len(coded.dictionary) >= 1 << 63:
+                code, codes = np.unique(code, return_inverse=True)[1], len(code)
+            code, codes = code * len(coded.dictionary) + ids[end], codes * len(coded.dictionary)
         mark = (mark ^ hashes[at + size - 1]) * _STEP
         mark ^= mark >> np.uint64(32)
         place = (mark & np.uint64(BITS - 1)).astype(np.int64)
@@ -104,7 +103,7 @@ def count_block(block: pa.Table, sizes: tuple[int, ...], frequent: np.ndarray |
             _, first, n = np.unique(code, return_index=True, return_counts=True)
             parts = [words.take(pa.array(at[first] + k)) for k in range(size)]
             phrase = pc.binary_join_element_wise(*parts, pa.scalar(" ", words.type)) if size > 1 else parts[0]
-            columns = [langs.dictionary.take(pa.array(lang[at[first]])), phrase.cast(pa.string()), pa.array(np.full(len(first), size, np.int32)), pa.array(place[first]), pa.array(n)]
+            columns = [langs.dictionary.take(pa.array(lang[at[first]])), phrase, pa.array(np.full(len(first), size, np.int32)), pa.array(place[first]), pa.array(n)]
             yield pa.RecordBatch.from_arrays(columns, ["lang", "phrase", "size", "mark", "n"])
 
 
