@@ -12,12 +12,14 @@ keep-first de-duplication; one range shuffle for the register position):
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from tessera.context import store_table
 from tessera.functions.parsing import standardize_amount, standardize_date
 from tessera.functions.text import (
     email_is_valid,
@@ -29,7 +31,7 @@ from tessera.functions.text import (
     trim_unicode,
 )
 from tessera.operators.ranking import global_position, keep_first
-from tessera.sources import load, sink_report
+from tessera.sources import load, scan_numbered_csv, sink_report
 
 ORDER_COLUMNS = ["full_name", "email", "phone", "city", "tax_id", "order_date", "amount"]
 DEDUP_KEYS = ["email", "order_date", "amount"]
@@ -141,6 +143,32 @@ def clean_orders(raw: DataFrame, output: str | None = None) -> CleaningOutputs:
     return result
 
 
+#: Header of the delimited order exports and the register columns that its cells go to.
+EXPORT_HEADER = {
+    "imie i nazwisko": "full_name",
+    "email": "email",
+    "telefon": "phone",
+    "miasto": "city",
+    "NIP": "tax_id",
+    "data zamowienia": "order_date",
+    "kwota": "amount",
+}
+
+
+def clean_export_files(spark: SparkSession, path: str, output: str, header: Mapping[str, str] = EXPORT_HEADER, name: Column | None = None) -> DataFrame:
+    """The cleaning job from delimited export files to the written register, which is returned.
+
+    Rows go by (``file_name``, ``line_no``), their place in storage, where ``clean_orders`` has
+    ``row_id``. ``header`` maps the files' own column names; see ``scan_numbered_csv`` for ``name``.
+    Register and change report replace earlier output.
+    """
+    place = F.struct("file_name", "line_no").alias("row_id")
+    rows = store_table(scan_numbered_csv(spark, path, header, name=name).select(place, *ORDER_COLUMNS))
+    clean_orders(rows, output)
+    register = spark.read.parquet(f"{output}/register")
+    return register.select("position", "row_id.file_name", "row_id.line_no", *ORDER_COLUMNS)
+
+
 # ---- jobs over a data folder: (spark, root) -> DataFrame -------------------------------------
 
 

@@ -1,6 +1,6 @@
 """Readers and writers: stored tables, raw delimited exports, document text and report sinks."""
 
-from tessera.sources.files import scan_documents, scan_raw_csv, scan_typed_csv, sink_csv, sink_report
+from tessera.sources.files import scan_documents, scan_numbered_csv, scan_raw_csv, scan_typed_csv, sink_csv, sink_report
 from tessera.sources.tables import load
 
-__all__ = ["load", "scan_raw_csv", "scan_typed_csv", "scan_documents", "sink_csv", "sink_report"]
+__all__ = ["load", "scan_raw_csv", "scan_numbered_csv", "scan_typed_csv", "scan_documents", "sink_csv", "sink_report"]
