@@ -35,9 +35,11 @@ def identity_clusters(register: DataFrame, identifiers: tuple[str, ...] = IDENTI
     labelled = rows.join(comps.withColumnRenamed("node", "row_id"), "row_id", "left").select(
         "row_id", "amount", F.coalesce(F.col("component"), F.col("row_id")).alias("cluster_id")
     )
+    labelled = store_table(labelled)
     sizes = labelled.groupBy("cluster_id").agg(
         F.count(F.lit(1)).alias("cluster_rows"), F.coalesce(F.sum("amount"), F.lit(0)).cast("decimal(18,2)").alias("cluster_amount")
     )
+    sizes = store_table(sizes)
     return labelled.join(sizes, "cluster_id").select("row_id", "cluster_id", "cluster_rows", "cluster_amount")
 
 

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.context import store_table
 from tessera.functions.text import month_start
 from tessera.operators.ranking import keep_first
 from tessera.sources import load, sink_report
@@ -41,8 +42,11 @@ def catalogue_index(catalogue: DataFrame) -> DataFrame:
 
 
 def catalogue_lookup(lines: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """Each line with its catalogue match; unknown or blank products keep the line with empty text."""
-    index = catalogue_index(catalogue).withColumn("_known", F.lit(True))
+    """Each line with its catalogue match; unknown or blank products keep the line with empty text.
+
+    The index is stored first, so that adaptive execution can split the lines of a very popular product.
+    """
+    index = store_table(catalogue_index(catalogue)).withColumn("_known", F.lit(True))
     joined = lines.withColumn("_pkey", F.lower(F.col("product"))).join(index, "_pkey", "left")
     known = F.coalesce(F.col("_known"), F.lit(False))
     return joined.select(
