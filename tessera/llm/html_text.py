@@ -46,15 +46,17 @@ SIBLINGS = {"li": ("li", "ul ol menu"), "dt": ("dt dd", "dl"), "dd": ("dt dd", "
 SIBLINGS = {k: (frozenset(a.split()), frozenset(b.split())) for k, (a, b) in SIBLINGS.items()}
 ATTRIBUTE_WORDS = re.compile(r"(?:class|id|role|itemprop|aria-label)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
 WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-HIDDEN = re.compile(r"\bhidden\b(?!\s*=\s*[\"']?false)|display\s*:\s*none", re.IGNORECASE)
+HIDDEN = re.compile(r"^(?:[^\"']|\"[^\"]*\"|'[^']*')*?\s(?:hidden(?![\w-])(?!\s*=\s*[\"']?false)|style\s*=\s*[\"'][^\"']*display\s*:\s*none)", re.IGNORECASE)
 
 SIDE_TAGS = frozenset("nav footer aside form menu dialog button label fieldset head".split())
 ARTICLE_TAGS = frozenset("article main".split())
 SIDE_WORDS = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies copyright disqus "
     "footer gdpr legal login masthead menu modal nav navbar navigation newsletter notice outbrain pager pagination popup promo promoted promotion "
-    "recommended related replies reply search share sharing sidebar signup social sponsor sponsored subscribe subscription taboola toolbar topbar widget".split()
+    "reactions recommended related replies reply search share sharing sidebar signup social sponsor sponsored subscribe subscription taboola toolbar topbar widget".split()
 )
+#: Words that begin like this name reader comments (commentlist, commenters).
+COMMENTS = ("comment", "reaction", "disqus", "repl")
 ARTICLE_WORDS = frozenset("article body content entry main post story text".split())
 
 
@@ -66,8 +68,9 @@ class Node:
     place: int
     side: int
     article: int
-    side_above: int
-    article_above: int
+    comments: bool = False
+    side_above: int = 0
+    article_above: int = 0
     children: int = 0
     below: int = 0
     chars: int = 0
@@ -78,7 +81,7 @@ class Node:
 
 def parse(page: str) -> tuple[list[Node], list[tuple[int, str]]]:
     """Block elements in document order, and the page's texts, each with the element it is in."""
-    nodes = [Node("html", -1, 0, 0, 0, 0, 0, 0)]
+    nodes = [Node("html", -1, 0, 0, 0, 0)]
     stack, texts, run = [0], [], []
     links = 0
 
@@ -118,9 +121,10 @@ def parse(page: str) -> tuple[list[Node], list[tuple[int, str]]]:
                     break
         above = nodes[stack[-1]]
         words = {w.lower() for a in ATTRIBUTE_WORDS.findall(m["attrs"]) for w in WORD.findall("".join(a))} if m["attrs"] else ()
-        side = (tag in SIDE_TAGS or (tag == "header" and not above.article_above)) + 2 * (not SIDE_WORDS.isdisjoint(words) or bool(m["attrs"] and HIDDEN.search(m["attrs"])))
+        comments = any(w.startswith(COMMENTS) for w in words)
+        side = (tag in SIDE_TAGS) + 2 * (comments or not SIDE_WORDS.isdisjoint(words) or bool(m["attrs"] and HIDDEN.search(m["attrs"])))
         article = (tag in ARTICLE_TAGS) + 2 * (not ARTICLE_WORDS.isdisjoint(words))
-        nodes.append(Node(tag, stack[-1], above.depth + 1, above.children, side, article, above.side_above + (side > 0), above.article_above + (article > 0)))
+        nodes.append(Node(tag, stack[-1], above.depth + 1, above.children, side, article, comments))
         above.children += 1
         if tag != "hr":
             stack.append(len(nodes) - 1)
@@ -135,9 +139,31 @@ def parse(page: str) -> tuple[list[Node], list[tuple[int, str]]]:
         above.chars += node.chars
         above.link_chars += node.link_chars
         above.stops += node.stops
+    look_above(nodes)
     return nodes, texts
 
 
+def look_above(nodes: list[Node]) -> None:
+    """Count the side and article elements around each node.
+
+    A name alone doesn't make the page's main part a side one: an element is not counted if it holds
+    the page's heading or article and at least half of all text that isn't comments.
+    """
+    comments = sum(n.chars for n in nodes if n.comments and not nodes[n.parent].comments)
+    heads = [n.tag in ("h1", "main") or (n.tag == "article" and not n.comments) for n in nodes]
+    for i in range(len(nodes) - 1, 0, -1):
+        heads[nodes[i].parent] |= heads[i]
+    most = max(nodes[0].chars - comments, nodes[0].chars / 4) / 2
+    for n, head in zip(nodes[1:], heads[1:], strict=True):
+        above = nodes[n.parent]
+        if n.tag == "header" and not above.article_above:
+            n.side |= 1
+        if n.side and head and n.chars >= most:
+            n.side = 0
+        n.side_above = above.side_above + (n.side > 0)
+        n.article_above = above.article_above + (n.article > 0)
+
+
 def describe(nodes: list[Node]) -> list[tuple[float, ...]]:
     """Features of each node."""
     total = nodes[0].chars + 1
@@ -264,7 +290,7 @@ def main_texts(pages: list[str | None], model: BoostedTrees) -> list[str]:
 
 
 def extract_text(pages: DataFrame, model: BoostedTrees | None = None, column: str = "html", text: str = "text") -> DataFrame:
-    """``pages`` with the page replaced by its main text."""
+    """``pages`` with the page replaced by its main text; a column that is already named ``text`` gives way to it."""
     model = model or fit_extractor(pages, column)
     others = [c for c in pages.columns if c not in (column, text)]
 
