@@ -63,11 +63,24 @@ def _words(block: pa.RecordBatch) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return words.filter(full), piece, row[piece]
 
 
+def _hashes(values: pa.Array) -> np.ndarray:
+    return np.array([xxhash.xxh64_intdigest(v, 42) for v in values.to_pylist()], np.uint64)
+
+
+def _mix(mark: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """The hash of phrases that go on with one more word."""
+    mark = (mark ^ word) * _STEP
+    return mark ^ mark >> np.uint64(32)
+
+
+def _place(mark: np.ndarray) -> np.ndarray:
+    return (mark & np.uint64(BITS - 1)).astype(np.int64)
+
+
 def count_block(block: pa.RecordBatch, sizes: tuple[int, ...], frequent: np.ndarray | None) -> Iterator[pa.RecordBatch]:
-    """``(lang, phrase, size, mark, n)`` for the phrases of a block that can be frequent.
+    """``(lang, phrase, n)`` for the phrases of a block that can be frequent.
 
-    ``frequent`` is the bitmap of the frequent phrases one word shorter than the first of
-    ``sizes``; ``mark`` is the place of a phrase in such a bitmap.
+    ``frequent`` is the bitmap of the frequent phrases one word shorter than the first of ``sizes``.
     """
     words, piece, row = _words(block)
     if not len(words):
@@ -75,9 +88,8 @@ def count_block(block: pa.RecordBatch, sizes: tuple[int, ...], frequent: np.ndar
     coded = words.dictionary_encode()
     langs = block.column("lang").dictionary_encode()
     ids, lang = coded.indices.to_numpy().astype(np.int64), langs.indices.to_numpy().astype(np.int64)[row]
-    digest = lambda values: np.array([xxhash.xxh64_intdigest(v or "", 42) for v in values.to_pylist()], np.uint64)
-    hashes = digest(coded.dictionary)[ids]
-    code, mark = lang * len(coded.dictionary) + ids, digest(langs.dictionary)[lang]
+    hashes = _hashes(coded.dictionary)[ids]
+    code, mark = lang * len(coded.dictionary) + ids, _hashes(langs.dictionary)[lang]
     at, shorter, codes = np.arange(len(ids)), sizes[0] - 1, len(langs.dictionary) * len(coded.dictionary)
     run = np.ones(len(ids), bool)
     for size in range(1, sizes[-1] + 1):
@@ -93,22 +105,31 @@ def count_block(block: pa.RecordBatch, sizes: tuple[int, ...], frequent: np.ndar
             if codes * len(coded.dictionary) >= 1 << 63:
                 code, codes = np.unique(code, return_inverse=True)[1], len(code)
             code, codes = code * len(coded.dictionary) + ids[end], codes * len(coded.dictionary)
-        mark = (mark ^ hashes[at + size - 1]) * _STEP
-        mark ^= mark >> np.uint64(32)
-        place = (mark & np.uint64(BITS - 1)).astype(np.int64)
+        mark = _mix(mark, hashes[at + size - 1])
         if size == shorter:
-            run = np.zeros(len(ids), bool)
+            run, place = np.zeros(len(ids), bool), _place(mark)
             run[at] = frequent[place >> 3] >> (place & 7) & 1
         if size in sizes and len(at):
             _, first, n = np.unique(code, return_index=True, return_counts=True)
             parts = [words.take(pa.array(at[first] + k)) for k in range(size)]
             phrase = pc.binary_join_element_wise(*parts, pa.scalar(" ", words.type)) if size > 1 else parts[0]
-            columns = [langs.dictionary.take(pa.array(lang[at[first]])), phrase, pa.array(np.full(len(first), size, np.int32)), pa.array(place[first]), pa.array(n)]
-            yield pa.RecordBatch.from_arrays(columns, ["lang", "phrase", "size", "mark", "n"])
+            yield pa.RecordBatch.from_arrays([langs.dictionary.take(pa.array(lang[at[first]])), phrase, pa.array(n)], ["lang", "phrase", "n"])
 
 
-def _bitmap(marks: DataFrame) -> np.ndarray:
-    """The bitmap of the given places; what reaches the driver has at most ``BITS`` bits."""
+def _bitmap(phrases: DataFrame) -> np.ndarray:
+    """A bitmap with the place of each of the phrases, all of one size, set.
+
+    What reaches the driver has at most ``BITS`` bits.
+    """
+
+    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            mark, words = _hashes(batch.column("lang")), pc.split_pattern(batch.column("phrase"), " ")
+            for k in range(len(words[0]) if len(words) else 0):
+                mark = _mix(mark, _hashes(pc.list_element(words, k)))
+            yield pa.RecordBatch.from_arrays([pa.array(_place(mark))], ["mark"])
+
+    marks = phrases.select("lang", "phrase").mapInArrow(places, "mark bigint")
     words = marks.select(F.shiftright("mark", 5).alias("word"), F.expr("shiftleft(1L, cast(mark & 31 as int))").alias("bit")).groupBy("word").agg(F.bit_or("bit").alias("bits"))
     found, bitmap = words.toArrow(), np.zeros(BITS // 32, "<u4")
     bitmap[found["word"].to_numpy()] = found["bits"].to_numpy().astype("<u4")
@@ -127,16 +148,17 @@ def count_phrases(docs: DataFrame, min_count: int = MIN_COUNT, text: str = "text
             for block in _blocks(batches):
                 yield from count_block(block, sizes, known.value)
 
-        counted = rows.mapInArrow(count, "lang string, phrase string, size int, mark bigint, n bigint")
-        counted = counted.groupBy("lang", "phrase", "size").agg(F.first("mark").alias("mark"), F.sum("n").alias("n"))
+        counted = rows.mapInArrow(count, "lang string, phrase string, n bigint")
+        counted = counted.groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
         if totals is None:
             counted = store_table(counted)
             totals = store_table(counted.groupBy("lang").agg(F.sum("n").alias("n")))
         found = store_table(counted.filter(F.col("n") >= min_count))
-        frequent.append(found.drop("mark"))
+        frequent.append(found)
         if sizes != PASSES[-1]:
             bitmap = _bitmap(found)
-    return frequent[0].unionByName(frequent[1]).unionByName(frequent[2]), totals
+    phrases = frequent[0].unionByName(frequent[1]).unionByName(frequent[2])
+    return phrases.withColumn("size", F.size(F.split("phrase", " "))), totals
 
 
 def with_beginnings(phrases: DataFrame, path: Column, name: str) -> DataFrame:
