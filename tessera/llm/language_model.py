@@ -46,7 +46,9 @@ WORDS_PER_ROW, LEAST_ROWS = 8, 1 << 14
 CLASSES = 64
 #: Tasks that train side by side at most, tokens that each has for a row of the table at least, and
 #: tokens per gradient step.
-LEARNERS, TOKENS_PER_ROW, BATCH = 512, 16, 1024
+LEARNERS, TOKENS_PER_ROW, BATCH = 512, 24, 512
+#: Rows of the feature table that are averaged together; all learners' copies of them fit in 70 MB.
+AVERAGED_ROWS = 1024
 #: Bytes of text that are divided into words together.
 TOGETHER = 4 << 20
 #: Log share of an outcome that a step does not have.
@@ -288,7 +290,7 @@ def train_weights(docs: DataFrame, vocabulary: Vocabulary, rounds: int = 1, text
     learners = min(LEARNERS, max(1, vocabulary.total // (TOKENS_PER_ROW * features)))
     weights = np.zeros((features, CLASSES), np.float32)
     rows = docs.select(whole_text(text))
-    size = features // 32
+    size = AVERAGED_ROWS
     for turn in range(rounds):
         start = spark.sparkContext.broadcast(weights) if turn else None
 
