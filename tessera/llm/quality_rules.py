@@ -1,8 +1,9 @@
 """Document quality by weak supervision: simple rules vote, and their votes are weighed.
 
 Each rule votes "good" or "bad" or abstains. No rule is trusted by itself: expectation
-maximisation estimates, over all documents that pass the base checks, how often each rule is right about good and about bad
-documents, and the votes then combine into one posterior probability of good quality.
+maximisation estimates, over all documents that pass the base checks, how often each rule votes
+"good", votes "bad" and abstains on good and on bad documents. The votes then combine into one
+posterior probability of good quality.
 
 Everything is DataFrame expressions. Documents are measured row by row, and the estimation works
 on the table of distinct vote patterns (at most three to the power of the number of rules), so it
@@ -17,7 +18,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.context import store_table
@@ -27,8 +28,9 @@ from tessera.sources import load
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 WINDOW = 3
-#: Least share of good documents on which a rule's vote is right.
-MIN_RIGHT_ON_GOOD = 0.995
+#: First guess of how often a rule votes "bad", votes "good" and abstains, on good and on bad documents,
+#: and the number of documents that this guess counts for.
+FIRST_ON_GOOD, FIRST_ON_BAD, VIRTUAL = (0.02, 0.78, 0.2), (0.3, 0.5, 0.2), 2
 
 
 def measure(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -110,51 +112,52 @@ def votes(m: Column) -> dict[str, Column]:
 
 @dataclass(frozen=True)
 class RuleModel:
-    """Share of good documents, and per rule how often its votes are right on good and bad ones."""
+    """Share of good documents, and how often each rule says what about good and about bad ones
+    (shares of the votes 0 and 1 and of abstentions)."""
 
     good_share: float
-    right_on_good: dict[str, float]
-    right_on_bad: dict[str, float]
+    on_good: dict[str, tuple[float, ...]]
+    on_bad: dict[str, tuple[float, ...]]
 
     def probability(self, votes: dict[str, Column]) -> Column:
-        """Posterior probability of good quality; abstentions leave the odds as they are."""
+        """Posterior probability of good quality."""
         odds = F.lit(math.log(self.good_share / (1 - self.good_share)))
         for name, vote in votes.items():
-            good, bad = self.right_on_good[name], self.right_on_bad[name]
-            odds += F.when(vote == 1, math.log(good / (1 - bad))).when(vote == 0, math.log((1 - good) / bad)).otherwise(0.0)
+            zero, one, none = (math.log(g / b) for g, b in zip(self.on_good[name], self.on_bad[name], strict=True))
+            odds += F.when(vote == 0, zero).when(vote == 1, one).otherwise(none)
         return 1 / (1 + F.exp(-odds))
 
 
 def fit_rules(ballots: DataFrame, names: list[str], good_share: float = 0.8, rounds: int = 40, tolerance: float = 0.01) -> RuleModel:
-    """Estimate the rules' accuracies from a table with one vote column per rule.
+    """Estimate how far each rule can be trusted from a table with one vote column per rule.
 
-    Starts from rules that find three bad documents in ten and repeats expectation (posterior of every
-    vote pattern) and maximisation (new accuracies) until no figure moves by more than
-    ``tolerance``. A few virtual votes per rule keep every figure inside (0, 1).
+    Repeats expectation (posterior of every vote pattern) and maximisation (new shares) until no
+    figure moves by more than ``tolerance``. It starts from rules that seldom fire on good documents
+    and find three bad ones in ten; that first guess keeps the weight of ``VIRTUAL`` documents.
 
-    The rules are defect detectors, and two things are known about them beforehand: each finds one
-    kind of defect, so it may miss most bad documents, and it fires on at most one good document
-    in two hundred. The second is a bound on the estimates; without it, a defect that seldom comes
-    together with others would count as noise of its rule.
+    Defects come together: a text full of symbols also has odd word lengths, so one rule votes "bad"
+    where another at least abstains. Such agreement makes a rule count. One that fires regardless of
+    all others gets the same shares on both sides, and its votes no longer move the posterior.
     """
     patterns = store_table(ballots.groupBy(*names).agg(F.count(F.lit(1)).alias("_rows")).coalesce(1))
     columns = {n: F.col(n) for n in names}
-    model = RuleModel(good_share, dict.fromkeys(names, MIN_RIGHT_ON_GOOD), dict.fromkeys(names, 0.3))
+    model = RuleModel(good_share, dict.fromkeys(names, FIRST_ON_GOOD), dict.fromkeys(names, FIRST_ON_BAD))
     for _ in range(rounds):
         p, weighed = F.col("_good"), patterns.withColumn("_good", model.probability(columns))
-        good, bad = p * F.col("_rows"), (1 - p) * F.col("_rows")
-        total = lambda what, when=F.lit(True): F.coalesce(F.sum(F.when(when, what)), F.lit(0.0))
-        sums = {"good": total(good), "bad": total(bad)}
-        for n, v in columns.items():
-            sums |= {f"{n}_good": total(good, v.isNotNull()), f"{n}_good_1": total(good, v == 1), f"{n}_bad": total(bad, v.isNotNull()), f"{n}_bad_0": total(bad, v == 0)}
-        s = weighed.agg(*(c.alias(k) for k, c in sums.items())).first()
-        rate = lambda right, all_, least: min(0.999, max(least, (s[right] + 1) / (s[all_] + 2)))
-        fitted = RuleModel(
-            min(0.99, max(0.01, (s["good"] + 4) / (s["good"] + s["bad"] + 5))),
-            {n: rate(f"{n}_good_1", f"{n}_good", MIN_RIGHT_ON_GOOD) for n in names},
-            {n: rate(f"{n}_bad_0", f"{n}_bad", 0.05) for n in names},
-        )
-        old, new = ([m.good_share, *m.right_on_good.values(), *m.right_on_bad.values()] for m in (model, fitted))
+        sides = {"good": p * F.col("_rows"), "bad": (1 - p) * F.col("_rows")}
+        sums = [F.coalesce(F.sum(weight), F.lit(0.0)).alias(side) for side, weight in sides.items()]
+        for n, vote in columns.items():
+            for k, said in enumerate((vote == 0, vote == 1)):
+                sums += [F.coalesce(F.sum(F.when(said, weight)), F.lit(0.0)).alias(f"{n}_{side}_{k}") for side, weight in sides.items()]
+        s = weighed.agg(*sums).first()
+
+        def shares(side: str, first: tuple[float, ...], s: Row = s) -> dict[str, tuple[float, ...]]:
+            cast = {n: [s[f"{n}_{side}_0"], s[f"{n}_{side}_1"]] for n in names}
+            said = {n: [*both, max(0.0, s[side] - sum(both))] for n, both in cast.items()}
+            return {n: tuple((x + VIRTUAL * f) / (s[side] + VIRTUAL) for x, f in zip(said[n], first, strict=True)) for n in names}
+
+        fitted = RuleModel((s["good"] + 4) / (s["good"] + s["bad"] + 5), shares("good", FIRST_ON_GOOD), shares("bad", FIRST_ON_BAD))
+        old, new = ([m.good_share, *(x for said in (m.on_good, m.on_bad) for n in names for x in said[n])] for m in (model, fitted))
         model = fitted
         if max(abs(a - b) for a, b in zip(old, new, strict=True)) < tolerance:
             break
