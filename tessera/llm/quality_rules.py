@@ -128,7 +128,7 @@ class RuleModel:
         return 1 / (1 + F.exp(-odds))
 
 
-def fit_rules(ballots: DataFrame, names: list[str], good_share: float = 0.8, rounds: int = 40, tolerance: float = 0.01) -> RuleModel:
+def fit_rules(ballots: DataFrame, names: list[str], good_share: float = 0.8, rounds: int = 60, tolerance: float = 0.001) -> RuleModel:
     """Estimate how far each rule can be trusted from a table with one vote column per rule.
 
     Repeats expectation (posterior of every vote pattern) and maximisation (new shares) until no
