@@ -34,3 +34,7 @@ def test_rounds_of_matching(spark, records, monkeypatch):
     monkeypatch.setattr(matching, "store_table", lambda df: rounds.append(broadcasts(df)) or store(df))
     assert verification.link_records(verification.match_keys(records)).count() == 6
     assert len(rounds) > 2 and not any(rounds[2:])
+
+
+def test_field_discrepancies(records, links):
+    assert broadcasts(verification.field_discrepancies(links, records)) == 0
