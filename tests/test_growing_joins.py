@@ -38,3 +38,7 @@ def test_rounds_of_matching(spark, records, monkeypatch):
 
 def test_field_discrepancies(records, links):
     assert broadcasts(verification.field_discrepancies(links, records)) == 0
+
+
+def test_matching_pairs(records, links):
+    assert broadcasts(verification.matching_pairs(links, records, verification.field_discrepancies(links, records))) == 0
