@@ -42,3 +42,7 @@ def test_field_discrepancies(records, links):
 
 def test_matching_pairs(records, links):
     assert broadcasts(verification.matching_pairs(links, records, verification.field_discrepancies(links, records))) == 0
+
+
+def test_records_to_explain(records, links):
+    assert broadcasts(verification.records_to_explain(records, links)) == 0
