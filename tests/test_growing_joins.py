@@ -46,3 +46,7 @@ def test_matching_pairs(records, links):
 
 def test_records_to_explain(records, links):
     assert broadcasts(verification.records_to_explain(records, links)) == 0
+
+
+def test_records_to_add(records, links):
+    assert broadcasts(verification.records_to_add(records, links)) == 0
