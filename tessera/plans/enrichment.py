@@ -38,8 +38,8 @@ def enrich_register(records: DataFrame, output: str | None = None) -> EnrichedRe
     keys = store_table(match_keys(records))
     links = store_table(link_records(keys))
     market = records.select(F.col("record_id").alias("external_id"), *[_given(c).alias("_" + c) for c in FILLED])
-    partner = links.join(market, "external_id").withColumnRenamed("internal_id", "record_id")
-    internal = records.filter(F.col("source") == INTERNAL).join(partner, "record_id", "left")
+    partner = links.join(market.hint("merge"), "external_id").withColumnRenamed("internal_id", "record_id")
+    internal = records.filter(F.col("source") == INTERNAL).join(partner.hint("merge"), "record_id", "left")
     taken = {c: _given(c).isNull() & F.col("_" + c).isNotNull() for c in FILLED}
     count = sum((t.cast("long") for t in taken.values()), F.lit(0).cast("long"))
     new = [F.when(t, F.struct(F.lit(c).alias("field"), F.col("_" + c).alias("value"))) for c, t in taken.items()]
@@ -50,10 +50,10 @@ def enrich_register(records: DataFrame, output: str | None = None) -> EnrichedRe
 
     place = ["name_key", "block"]
     ours = keys.filter(F.col("source") == INTERNAL).select(*place).distinct()
-    free = records_to_add(records, links).select("record_id").join(keys, "record_id").join(ours, place, "left_anti")
+    free = records_to_add(records, links).select("record_id").join(keys.hint("merge"), "record_id").join(ours.hint("merge"), place, "left_anti")
     first = free.groupBy(*place).agg(F.min("record_id").alias("record_id")).select("record_id")
     nothing = F.lit(None).cast("string")
-    added = records.join(first, "record_id", "left_semi").withColumns({"change": F.lit("added"), "filled": F.lit(0).cast("long"), "ref_id": nothing, "developer": nothing})
+    added = records.join(first.hint("merge"), "record_id", "left_semi").withColumns({"change": F.lit("added"), "filled": F.lit(0).cast("long"), "ref_id": nothing, "developer": nothing})
     columns = ["record_id", "change", "filled", *OWN, *FILLED]
     log = internal.select("record_id", F.inline("new"), "external_id", "method")
     result = EnrichedRegister(kept.select(*columns).unionByName(added.select(*columns)), log)

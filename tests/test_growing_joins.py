@@ -50,3 +50,7 @@ def test_records_to_explain(records, links):
 
 def test_records_to_add(records, links):
     assert broadcasts(verification.records_to_add(records, links)) == 0
+
+
+def test_enriched_register(records):
+    assert broadcasts(enrichment.enrich_register(records).register) == 0
