@@ -54,3 +54,8 @@ def test_records_to_add(records, links):
 
 def test_enriched_register(records):
     assert broadcasts(enrichment.enrich_register(records).register) == 0
+
+
+def test_field_drift(records, links):
+    # Only the two small tables with a few rows per field may be sent.
+    assert broadcasts(verification.field_drift(links, verification.field_discrepancies(links, records))) <= 2
