@@ -59,3 +59,7 @@ def test_enriched_register(records):
 def test_field_drift(records, links):
     # Only the two small tables with a few rows per field may be sent.
     assert broadcasts(verification.field_drift(links, verification.field_discrepancies(links, records))) <= 2
+
+
+def test_verification_summary(records):
+    assert broadcasts(verification.verification_report(records).summary) == 0
