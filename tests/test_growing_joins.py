@@ -1,12 +1,14 @@
 """Joins of tables that grow with the register never send one of them whole to every machine.
 
-The records are made up for the test. They are few, so Spark would broadcast them if it were free to.
+The records are made up for the test. They are stored and few, so Spark would broadcast them if it
+were free to.
 """
 
 from __future__ import annotations
 
 import pytest
 
+from tessera.context import store_table
 from tessera.operators import matching
 from tessera.plans import enrichment, verification
 
@@ -16,12 +18,13 @@ RECORD = "record_id long, source string, ref_id string, developer string, name s
 @pytest.fixture()
 def records(spark):
     rows = [(i, "internal" if i < 6 else "external", f"R{i}", "D", f"Park {'Zielony' if i % 3 else 'Zielona'}", "X", "d", str(i % 4), "s", "q", "1") for i in range(12)]
-    return spark.createDataFrame(rows, RECORD)
+    return store_table(spark.createDataFrame(rows, RECORD))
 
 
 @pytest.fixture()
 def links(spark):
-    return spark.createDataFrame([(0, 6, 1.0, "exact"), (1, 7, 1.0, "exact")], "internal_id long, external_id long, score double, method string")
+    pairs = [(0, 6, 1.0, "exact"), (1, 7, 1.0, "exact")]
+    return store_table(spark.createDataFrame(pairs, "internal_id long, external_id long, score double, method string"))
 
 
 def broadcasts(df) -> int:
