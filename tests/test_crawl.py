@@ -6,6 +6,7 @@ from datetime import datetime
 from decimal import Decimal
 
 from tessera.plans import crawl
+from tessera.sources import load
 
 CARD = '<article class="product_pod"><h3><a href="{}" title="{}">x</a></h3><p class="price_color">{}</p></article>'
 PAGES = "page_id long, url string, fetched_at timestamp, html string"
@@ -45,3 +46,9 @@ def test_cheapest_shop_of_each_product(spark):
     rows = [page(i, url, body="".join(CARD.format(*c) for c in cards)) for i, (url, cards) in enumerate(offers.items())]
     got = [tuple(r) for r in crawl.compare_shops(spark.createDataFrame(rows, PAGES)).collect()]
     assert got == [("blue lamp", "£", 3, 2, Decimal("5.00"), Decimal("9.00"), "a.example", "http://a.example/p2")]
+
+
+def test_shops_are_compared_with_one_python_step(spark, sf_small):
+    # Each step is one more Python process for every task that runs.
+    plan = crawl.compare_shops(load(spark, sf_small, "listing_pages"))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
