@@ -24,6 +24,7 @@ every word is unseen.
 from __future__ import annotations
 
 import math
+import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -31,6 +32,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -317,15 +319,27 @@ def train_weights(docs: DataFrame, vocabulary: Vocabulary, rounds: int = 1, text
     return weights
 
 
+def share_table(spark: SparkSession, table: np.ndarray) -> str:
+    """Send a table to every machine as a file, and return the file's name.
+
+    Tasks map the file, so those of one machine share one copy. A broadcast would be held by the
+    executor and once more by each of its Python processes. Spark deletes the file with the session.
+    """
+    name = f"{uuid.uuid4().hex}.npy"
+    np.save(SparkFiles.get(name), table)
+    spark.sparkContext.addFile(SparkFiles.get(name))
+    return name
+
+
 def score_texts(docs: DataFrame, counts: DataFrame, vocabulary: Vocabulary, weights: np.ndarray, id_column: str = "doc_id", text: str = "text") -> DataFrame:
     """Per row its id, ``n_tokens``, ``n_known`` (words with a training count), ``base_score`` (by
     word counts alone) and ``score`` (by the model), both as log10 of the text's probability."""
-    shared = docs.sparkSession.sparkContext.broadcast((vocabulary, weights))
+    shared, table_file = docs.sparkSession.sparkContext.broadcast(vocabulary), share_table(docs.sparkSession, weights)
     rows = docs.select(id_column, whole_text(text).alias("_text"))
     names = [id_column, "n_tokens", "n_known", "base_score", "score", "others"]
 
     def known_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, table = shared.value
+        known, table = shared.value, np.asarray(np.load(SparkFiles.get(table_file), mmap_mode="r"))
         base, rare_log = size_log(known.total, known.distinct), known.rare_log
         for part in portions(batches):
             words, lengths, (numbers, (_, own, last), _), steps = walk(part.column(1), known, len(table))
