@@ -187,12 +187,15 @@ def feature_rows(context: np.ndarray, steps: np.ndarray, features: int) -> np.nd
     return ((x ^ (x >> np.uint64(29))) * m >> np.uint64(32)).astype(np.int64) % features
 
 
-def softmax(weights: np.ndarray, rows: np.ndarray, priors: np.ndarray, outcomes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def softmax(weights: np.ndarray, rows: np.ndarray, priors: np.ndarray, outcomes: np.ndarray, unit: float = 1.0) -> tuple[np.ndarray, np.ndarray]:
     """Log probability of the outcome of each step, and the probabilities of all outcomes, from the
-    step's features and its log shares by count."""
-    scores = priors + weights[rows[0]]
+    step's features and its log shares by count. ``weights`` are multiples of ``unit``."""
+    scores = weights.take(rows[0], axis=0).astype(np.float32, copy=False)
     for own in rows[1:]:
         scores += weights.take(own, axis=0)
+    if unit != 1:
+        scores *= np.float32(unit)
+    scores += priors
     ones = np.ones(CLASSES, np.float32)
     with np.errstate(over="ignore", invalid="ignore"):
         chances = np.exp(scores)
@@ -319,22 +322,25 @@ def train_weights(docs: DataFrame, vocabulary: Vocabulary, rounds: int = 1, text
     return weights
 
 
-def share_table(spark: SparkSession, table: np.ndarray) -> str:
-    """Send a table to every machine as a file, and return the file's name.
+def share_table(spark: SparkSession, table: np.ndarray) -> tuple[str, float]:
+    """Send a table to every machine as a file, and return the file's name and the unit of its numbers.
 
-    Tasks map the file, so those of one machine share one copy. A broadcast would be held by the
+    The file holds 16-bit multiples of the unit, since Spark keeps up to two copies of it for each
+    executor. No weight changes by more than a 65,534th of the largest one. Tasks map the file, so those of one machine share one copy. A broadcast would be held by the
     executor and once more by each of its Python processes. Spark deletes the file with the session.
     """
     name = f"{uuid.uuid4().hex}.npy"
-    np.save(SparkFiles.get(name), table)
+    unit = float(max(table.max(), -table.min())) / 32767 or 1.0
+    np.save(SparkFiles.get(name), np.rint(table / np.float32(unit)).astype(np.int16))
     spark.sparkContext.addFile(SparkFiles.get(name))
-    return name
+    return name, unit
 
 
 def score_texts(docs: DataFrame, counts: DataFrame, vocabulary: Vocabulary, weights: np.ndarray, id_column: str = "doc_id", text: str = "text") -> DataFrame:
     """Per row its id, ``n_tokens``, ``n_known`` (words with a training count), ``base_score`` (by
     word counts alone) and ``score`` (by the model), both as log10 of the text's probability."""
-    shared, table_file = docs.sparkSession.sparkContext.broadcast(vocabulary), share_table(docs.sparkSession, weights)
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    table_file, unit = share_table(docs.sparkSession, weights)
     rows = docs.select(id_column, whole_text(text).alias("_text"))
     names = [id_column, "n_tokens", "n_known", "base_score", "score", "others"]
 
@@ -345,7 +351,7 @@ def score_texts(docs: DataFrame, counts: DataFrame, vocabulary: Vocabulary, weig
             words, lengths, (numbers, (_, own, last), _), steps = walk(part.column(1), known, len(table))
             index, chance = words.indices.to_numpy(), np.zeros(lengths.sum())
             for at, token, features, priors, outcomes in steps:
-                found, _ = softmax(table, features, priors, outcomes)
+                found, _ = softmax(table, features, priors, outcomes, unit)
                 chance[at : at + BATCH] += np.bincount(token, found, min(BATCH, len(chance) - at))
             count_log = np.where(numbers >= 0, np.log10(np.append(known.counts, 0)[numbers] + 0.5), 0.0)
             by_count = np.where(last < 0, count_log - rare_log[own - 1], 0.0)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark import SparkContext
+from pyspark import SparkContext, SparkFiles
 
 from tessera.context import store_table
 from tessera.llm import language_model
@@ -24,3 +24,12 @@ def test_the_table_of_weights_is_not_broadcast(spark, monkeypatch):
     weights[:, 0] = 1.0
     assert all(abs(plain[i] - score) > 1e-6 for i, score in scores(weights).items())
     assert len(sent) == 2 and all(isinstance(value, language_model.Vocabulary) for value in sent)
+
+
+def test_the_shared_table_takes_half_the_disk_and_keeps_the_weights(spark):
+    weights = np.random.default_rng(1).normal(0, 2, (4096, language_model.CLASSES)).astype(np.float32)
+    name, unit = language_model.share_table(spark, weights)
+    stored = np.load(SparkFiles.get(name))
+    assert stored.nbytes * 2 == weights.nbytes
+    assert np.abs(stored * unit - weights).max() <= np.abs(weights).max() / 65_000
+    assert not np.load(SparkFiles.get(language_model.share_table(spark, np.zeros_like(weights))[0])).any()
