@@ -177,24 +177,36 @@ def contexts(words: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     before[starts] = skipped[starts] = 1
     skipped[starts[lengths > 1] + 1] = 1
     a, b = before * m, (skipped ^ np.uint64(0x5BD1E995)) * m
-    return np.stack([a, b, (a ^ (skipped >> np.uint64(7))) * np.uint64(0xBF58476D1CE4E5B9)])
+    both = np.stack([a, b, (a ^ (skipped >> np.uint64(7))) * np.uint64(0xBF58476D1CE4E5B9)])
+    return both ^ (both >> np.uint64(31))
 
 
 def feature_rows(context: np.ndarray, steps: np.ndarray, features: int) -> np.ndarray:
-    """Rows of the feature table for each context at its step."""
+    """Rows of the feature table, whose size is a power of two, for each context at its step."""
     m = np.uint64(0x9E3779B97F4A7C15)
-    x = (context ^ (context >> np.uint64(31)) ^ (steps.astype(np.uint64) << np.uint64(20))) * m
-    return ((x ^ (x >> np.uint64(29))) * m >> np.uint64(32)).astype(np.int64) % features
-
-
-def softmax(weights: np.ndarray, rows: np.ndarray, priors: np.ndarray, outcomes: np.ndarray, unit: float = 1.0) -> tuple[np.ndarray, np.ndarray]:
-    """Log probability of the outcome of each step, and the probabilities of all outcomes, from the
-    step's features and its log shares by count. ``weights`` are multiples of ``unit``."""
+    x = context ^ (steps.astype(np.uint64) << np.uint64(20))
+    x *= m
+    x ^= x >> np.uint64(29)
+    x *= m
+    x >>= np.uint64(32)
+    x &= np.uint64(features - 1)
+    return x.view(np.int64)
+
+
+def softmax(weights: np.ndarray, rows: np.ndarray, priors: np.ndarray, outcomes: np.ndarray, unit: float = 1.0) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Log probability of the outcome of each step, the chances of all outcomes, and their total by
+    which they are still to be divided, from the step's features and its log shares by count.
+    ``weights`` are multiples of ``unit``."""
     scores = weights.take(rows[0], axis=0).astype(np.float32, copy=False)
     for own in rows[1:]:
         scores += weights.take(own, axis=0)
     if unit != 1:
         scores *= np.float32(unit)
+    return chances_of(scores, priors, outcomes)
+
+
+def chances_of(scores: np.ndarray, priors: np.ndarray, outcomes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """What ``softmax`` returns, from the summed weights of each step; ``scores`` is overwritten."""
     scores += priors
     ones = np.ones(CLASSES, np.float32)
     with np.errstate(over="ignore", invalid="ignore"):
@@ -204,29 +216,19 @@ def softmax(weights: np.ndarray, rows: np.ndarray, priors: np.ndarray, outcomes:
         scores -= scores.max(axis=1, keepdims=True)
         chances = np.exp(scores)
         total = chances @ ones
-    chances *= (1 / total)[:, None]
-    return scores[np.arange(len(outcomes)), outcomes] - np.log(total), chances
-
-
-def add_up(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct rows, how often each occurs, and the sum of its values; pairs of equal rows are
-    added until none is left. ``values`` is overwritten."""
-    order = np.argsort(rows)
-    rows = rows[order]
-    starts = np.flatnonzero(np.diff(rows, prepend=-1))
-    times = np.diff(starts, append=len(rows))
-    first = order[starts]
-    if len(starts) < len(rows):
-        many = times > 1
-        at, left = order[np.repeat(many, times)], times[many]
-        while len(at):
-            place = np.arange(len(at)) - np.repeat(np.cumsum(left) - left, left)
-            odd = np.flatnonzero(place & 1)
-            values[at[odd - 1]] += values[at[odd]]
-            left = (left + 1) // 2
-            at = at[place & 1 == 0][np.repeat(left > 1, left)]
-            left = left[left > 1]
-    return rows[starts], times, values[first]
+    return scores[np.arange(len(outcomes)), outcomes] - np.log(total), chances, total
+
+
+def repeated(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of the values that occur more than once, equal ones together, and where each value begins."""
+    # Sorting values with their places in the low bits is faster than sorting places by value.
+    bits = len(rows).bit_length()
+    both = np.sort(rows << bits | np.arange(len(rows)))
+    value = both >> bits
+    same = np.zeros(len(rows) + 1, bool)
+    np.equal(value[1:], value[:-1], out=same[1:-1])
+    member = np.flatnonzero(same[1:] | same[:-1])
+    return both[member] & ((1 << bits) - 1), np.flatnonzero(~same[member])
 
 
 class Learner:
@@ -238,16 +240,33 @@ class Learner:
         self.steps = np.full(len(weights), 1e-3, np.float32)
 
     def learn(self, features: np.ndarray, priors: np.ndarray, outcomes: np.ndarray) -> None:
-        _, error = softmax(self.weights, features, priors, outcomes)
-        np.negative(error, out=error)
-        error[np.arange(len(outcomes)), outcomes] += 1
-        for own in features:
-            rows, times, slope = add_up(own, error.copy())
-            self.seen[rows] += times
-            steps = self.steps[rows] + np.einsum("ij,ij->i", slope, slope) / CLASSES
-            self.steps[rows] = steps
-            slope *= (0.5 / np.sqrt(steps))[:, None]
-            self.weights[rows] += slope
+        flat, n = features.ravel(), len(outcomes)
+        weights = self.weights.take(flat, axis=0).reshape(*features.shape, CLASSES)
+        scores = weights[0] + weights[1]
+        for own in weights[2:]:
+            scores += own
+        _, error, total = chances_of(scores, priors, outcomes)
+        error *= (-1 / total)[:, None]
+        error[np.arange(n), outcomes] += 1
+        # Most rows of the table occur once in a batch. The others change by the sum of their errors.
+        places, starts = repeated(flat)
+        several = flat[places[starts]]
+        if len(several):
+            # Adding pairs of numbers as complex ones takes half the time.
+            sums = np.add.reduceat(error.take(places % n, axis=0).view(np.complex64), starts, axis=0).view(np.float32)
+            several_steps = self.steps[several] + np.einsum("ij,ij->i", sums, sums) / CLASSES
+            sums *= (0.5 / np.sqrt(several_steps))[:, None]
+            sums += self.weights[several]
+        steps = self.steps.take(features) + np.einsum("ij,ij->i", error, error) / CLASSES
+        self.steps[flat] = steps.ravel()
+        for rows, own, rate in zip(features, weights, 0.5 / np.sqrt(steps), strict=True):
+            slope = error * rate[:, None]
+            slope += own
+            self.weights[rows] = slope
+        if len(several):
+            self.steps[several] = several_steps
+            self.weights[several] = sums
+        np.add.at(self.seen, flat, np.float32(1))
 
 
 def walk(texts: pa.Array, known: Vocabulary, features: int) -> tuple:
@@ -264,8 +283,8 @@ def walk(texts: pa.Array, known: Vocabulary, features: int) -> tuple:
             taken = steps[:, own]
             kind, token = np.nonzero(taken >= 0)
             step = taken[kind, token]
-            rows = feature_rows(context[:, at + token], step, features)
-            yield at, token, rows, known.priors[step], outcomes[kind, own[token]]
+            rows = feature_rows(context[:, at : at + BATCH].take(token, axis=1), step, features)
+            yield at, token, rows, known.priors.take(step, axis=0), outcomes[kind, own[token]]
 
     return words, lengths, paths, parts()
 
@@ -351,26 +370,29 @@ def score_texts(docs: DataFrame, counts: DataFrame, vocabulary: Vocabulary, weig
             words, lengths, (numbers, (_, own, last), _), steps = walk(part.column(1), known, len(table))
             index, chance = words.indices.to_numpy(), np.zeros(lengths.sum())
             for at, token, features, priors, outcomes in steps:
-                found, _ = softmax(table, features, priors, outcomes, unit)
+                found, _, _ = softmax(table, features, priors, outcomes, unit)
                 chance[at : at + BATCH] += np.bincount(token, found, min(BATCH, len(chance) - at))
             count_log = np.where(numbers >= 0, np.log10(np.append(known.counts, 0)[numbers] + 0.5), 0.0)
             by_count = np.where(last < 0, count_log - rare_log[own - 1], 0.0)
             starts = np.cumsum(lengths) - lengths
             sums = lambda x, index=index, starts=starts: np.add.reduceat(x[index], starts)
             other = np.flatnonzero(numbers[index] < 0)
-            ends = np.searchsorted(other, np.append(starts, len(index)))
+            # Each text's other words once, with their number: text in the high bits, word in the low ones.
+            other, times = np.unique(np.repeat(np.arange(len(lengths)), lengths)[other] << 32 | index[other], return_counts=True)
+            ends = np.searchsorted(other, np.arange(len(lengths) + 1) << 32)
+            other = [words.dictionary.take(pa.array(other & 0xFFFFFFFF)), pa.array(times, pa.int64())]
             columns = [
                 pa.array(lengths),
                 pa.array(sums((numbers >= 0).astype(np.int64))),
                 pa.array(sums(count_log - base)),
                 pa.array(np.add.reduceat(chance, starts) / math.log(10) + sums(by_count)),
-                pa.ListArray.from_arrays(pa.array(ends, pa.int32()), words.dictionary.take(pa.array(index[other]))),
+                pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays(other, ["word", "times"])),
             ]
             yield pa.RecordBatch.from_arrays([part.column(0), *columns], names)
 
-    schema = f"`{id_column}` {rows.schema[0].dataType.simpleString()}, n_tokens bigint, n_known bigint, base_score double, score double, others array<string>"
+    schema = f"`{id_column}` {rows.schema[0].dataType.simpleString()}, n_tokens bigint, n_known bigint, base_score double, score double, others array<struct<word: string, times: bigint>>"
     partial = store_table(rows.mapInArrow(known_part, schema).withColumn("_row", F.monotonically_increasing_id()))
-    others = partial.select("_row", F.explode("others").alias("word")).groupBy("_row", "word").agg(F.count(F.lit(1)).alias("times"))
+    others = partial.select("_row", F.inline("others"))
     n = F.coalesce("n", F.lit(0))
     rest = others.join(counts, "word", "left").groupBy("_row").agg(
         F.sum(F.when(n > 0, F.col("times")).otherwise(0)).alias("more_known"), F.sum(F.col("times") * F.log10(n + 0.5)).alias("more")
