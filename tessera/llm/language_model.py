@@ -219,16 +219,15 @@ def chances_of(scores: np.ndarray, priors: np.ndarray, outcomes: np.ndarray) ->
     return scores[np.arange(len(outcomes)), outcomes] - np.log(total), chances, total
 
 
-def repeated(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Places of the values that occur more than once, equal ones together, and where each value begins."""
+def repeated(rows: np.ndarray) -> np.ndarray:
+    """Places of the values that occur more than once, in ascending order of value and place."""
     # Sorting values with their places in the low bits is faster than sorting places by value.
     bits = len(rows).bit_length()
     both = np.sort(rows << bits | np.arange(len(rows)))
     value = both >> bits
     same = np.zeros(len(rows) + 1, bool)
     np.equal(value[1:], value[:-1], out=same[1:-1])
-    member = np.flatnonzero(same[1:] | same[:-1])
-    return both[member] & ((1 << bits) - 1), np.flatnonzero(~same[member])
+    return both[same[1:] | same[:-1]] & ((1 << bits) - 1)
 
 
 class Learner:
@@ -248,24 +247,27 @@ class Learner:
         _, error, total = chances_of(scores, priors, outcomes)
         error *= (-1 / total)[:, None]
         error[np.arange(n), outcomes] += 1
-        # Most rows of the table occur once in a batch. The others change by the sum of their errors.
-        places, starts = repeated(flat)
-        several = flat[places[starts]]
-        if len(several):
-            # Adding pairs of numbers as complex ones takes half the time.
-            sums = np.add.reduceat(error.take(places % n, axis=0).view(np.complex64), starts, axis=0).view(np.float32)
-            several_steps = self.steps[several] + np.einsum("ij,ij->i", sums, sums) / CLASSES
-            sums *= (0.5 / np.sqrt(several_steps))[:, None]
-            sums += self.weights[several]
+        # Most rows of the table occur once in a batch and change by the error of their token.
+        places = repeated(flat)
+        starts = np.flatnonzero(np.diff(flat[places] * len(features) + places // n, prepend=-1))
+        several, kind = flat[places[starts]], places[starts] // n
+        before = self.weights[several], self.steps[several]
         steps = self.steps.take(features) + np.einsum("ij,ij->i", error, error) / CLASSES
         self.steps[flat] = steps.ravel()
         for rows, own, rate in zip(features, weights, 0.5 / np.sqrt(steps), strict=True):
             slope = error * rate[:, None]
             slope += own
             self.weights[rows] = slope
-        if len(several):
-            self.steps[several] = several_steps
-            self.weights[several] = sums
+        # The others start again from their old values and change by the sum of their errors, one kind of feature after another.
+        if len(places):
+            self.weights[several], self.steps[several] = before
+            # Adding pairs of numbers as complex ones takes half the time.
+            sums = np.add.reduceat(error.take(places % n, axis=0).view(np.complex64), starts, axis=0).view(np.float32)
+            for k in range(len(features)):
+                rows, slope = several[kind == k], sums[kind == k]
+                steps = self.steps[rows] + np.einsum("ij,ij->i", slope, slope) / CLASSES
+                self.steps[rows] = steps
+                self.weights[rows] += slope * (0.5 / np.sqrt(steps))[:, None]
         np.add.at(self.seen, flat, np.float32(1))
 
 

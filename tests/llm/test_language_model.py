@@ -60,8 +60,11 @@ def test_a_gradient_step_reads_the_table_once_and_adds_up_repeated_rows():
     chances = np.exp(start[features].sum(axis=0, dtype=np.float64))
     error = np.eye(language_model.CLASSES)[outcomes] - chances / chances.sum(axis=1, keepdims=True)
     for row in range(64):
-        slope = sum(error[own == row].sum(axis=0) for own in features)
-        expected = start[row] + 0.5 * slope / np.sqrt(1e-3 + (slope**2).mean())
+        expected, steps = start[row].astype(np.float64), 1e-3
+        for own in features:
+            slope = error[own == row].sum(axis=0)
+            steps += (slope**2).mean()
+            expected = expected + 0.5 * slope / np.sqrt(steps)
         np.testing.assert_allclose(np.asarray(learner.weights)[row], expected, atol=1e-4)
         assert learner.seen[row] == (features == row).sum()
 
